@@ -78,7 +78,7 @@ def blank_line_observer(lines: DataFrame, text: str = "value") -> tuple[DataFram
     and ``lines`` metrics are filled in by whichever action runs the rows,
     so the count costs no extra read.
     """
-    obs = Observation("blank_lines")
+    obs = Observation()
     watched = lines.observe(
         obs,
         F.count_if(F.col(text) == "").alias("blank_lines"),
