@@ -11,10 +11,10 @@ Repeated links are folded once into ``(src, dst, share)`` with
 ``share = m / L(src)``; that table is checkpointed hash-partitioned on
 ``src`` and reused by every round.  A round is one join of the ranks with
 it and one two-phase sum per target, so a hub target is summed inside each
-task before the shuffle.  Each round's ranks are written as Parquet under
-the run folder: the plan of round ``n`` is a scan, not ``n`` rounds of
-lineage, a lost executor costs one round at most, and a stopped run resumes
-from the last round on disk.
+task before the shuffle.  Every few rounds the ranks are written as Parquet under the
+run folder: the plan never holds more than that many rounds of lineage, a
+lost executor costs at most those rounds, and a stopped run resumes from
+the last rounds on disk.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Observation
 
 from strand.session import cut_lineage
 
@@ -88,12 +87,13 @@ def _start(spark: SparkSession, run: RankRun, sources: DataFrame) -> tuple[int,
     done = run.completed_rounds(spark)
     if done:
         n = done[-1]
-        return n, spark.read.parquet(run.round_path(n))
+        saved = spark.read.parquet(run.round_path(n))
+        return n, saved.where(F.col("rank").isNotNull()).select("id", "rank")
     start = sources.select(F.col("src").alias("id")).distinct().select(
         "id", F.lit(1.0).alias("rank")
     )
     start.write.parquet(run.round_path(0))
-    return 0, spark.read.parquet(run.round_path(0))
+    return 0, spark.read.parquet(run.round_path(0)).where(F.col("rank").isNotNull()).select("id", "rank")
 
 
 def pagerank(
@@ -102,21 +102,27 @@ def pagerank(
     run_folder: str,
     rounds: int = 10,
     damping: float = 0.85,
+    save_every: int = 5,
 ) -> DataFrame:
     """``id``, ``rank`` after exactly ``rounds`` rounds.
 
     ``links`` has one row per link occurrence (``src``, ``dst``) and
     ``sources`` one row per source page (``src``), including sources
-    without links.  State goes to ``run_folder``; calling again with the
-    same folder resumes after the last finished round.
+    without links.  Up to ``save_every`` rounds are chained in one plan and
+    then written to ``run_folder``, so the plan never grows beyond that
+    many rounds; calling again with the same folder resumes after the last
+    written round.
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
     shares = cut_lineage(link_shares(links))
     n, ranks = _start(spark, run, sources)
     while n < rounds:
-        n += 1
-        spread_once(shares, ranks, damping).write.parquet(run.round_path(n))
+        step = min(save_every, rounds - n)
+        for _ in range(step):
+            ranks = spread_once(shares, ranks, damping)
+        n += step
+        ranks.write.parquet(run.round_path(n))
         ranks = spark.read.parquet(run.round_path(n))
     return ranks
 
@@ -128,35 +134,44 @@ def pagerank_until_converged(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 1000,
+    save_every: int = 5,
 ) -> DataFrame:
     """``id``, ``rank`` once no rank moves by more than ``tolerance``.
 
-    A round also compares the new ranks with the previous ones (a join of
-    two tables hash-partitioned on ``id``); the largest change and the
-    number of pages entering or leaving are gathered as metrics of the same
-    write, so convergence costs no extra pass.
+    Rounds run in chunks of ``save_every``.  The last round of a chunk is
+    written together with its change from the round before (a full outer
+    join of two tables hash-partitioned on ``id``); one aggregate over the
+    written rows then gives the largest change and the number of pages that
+    entered or left.  The run stops at the first chunk whose last round
+    moved no rank by more than ``tolerance`` with an unchanged page set, so
+    it may run up to ``save_every - 1`` rounds past the first such round,
+    which only brings the ranks closer to their limit.  A stopped run
+    resumes from the last chunk on disk.
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
     shares = cut_lineage(link_shares(links))
     n, ranks = _start(spark, run, sources)
     while n < max_rounds:
-        n += 1
-        new = spread_once(shares, ranks, damping)
-        both = new.alias("n").join(ranks.alias("o"), "id", "full_outer")
-        obs = Observation()
-        changed = both.observe(
-            obs,
-            F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("delta"),
-            F.count_if(F.col("n.rank").isNull() | F.col("o.rank").isNull()).alias("moved_set"),
-        )
-        changed.where(F.col("n.rank").isNotNull()).select(
-            "id", F.col("n.rank").alias("rank")
+        step = min(save_every, max_rounds - n)
+        before = ranks
+        for _ in range(step - 1):
+            before = spread_once(shares, before, damping)
+        last = spread_once(shares, before, damping)
+        n += step
+        both = last.alias("n").join(before.alias("o"), "id", "full_outer")
+        both.select(
+            "id",
+            F.col("n.rank").alias("rank"),
+            F.abs(F.col("n.rank") - F.col("o.rank")).alias("delta"),
+            (F.col("n.rank").isNull() | F.col("o.rank").isNull()).alias("set_changed"),
         ).write.parquet(run.round_path(n))
-        ranks = spark.read.parquet(run.round_path(n))
-        stats = obs.get
-        delta = stats["delta"] if stats["delta"] is not None else 0.0
-        if stats["moved_set"] == 0 and delta <= tolerance:
+        written = spark.read.parquet(run.round_path(n))
+        stats = written.agg(
+            F.max("delta").alias("delta"), F.count_if("set_changed").alias("set_changed")
+        ).first()
+        ranks = written.where(F.col("rank").isNotNull()).select("id", "rank")
+        if stats["set_changed"] == 0 and (stats["delta"] or 0.0) <= tolerance:
             break
     return ranks
 
