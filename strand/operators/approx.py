@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strand.functions.tokens import tokens
 from strand.operators.text import word_count, words
 
 
@@ -31,32 +30,29 @@ def approx_distinct_words(lines: DataFrame, text: str = "value", rsd: float = 0.
     return words(lines, text).agg(distinct_estimate("word", rsd).cast("bigint").alias("distinct_words"))
 
 
-def frequent_words(lines: DataFrame, share: float = 0.005, text: str = "value") -> DataFrame:
+def frequent_words(counts: DataFrame, total_tokens: int, share: float = 0.005) -> DataFrame:
     """Words making up at least ``share`` of all tokens: ``word``, ``count``.
 
-    Counts are exact (a two-phase aggregate).  The total token count is one
-    scalar from a shuffle-free pass over the lines, then a plain filter.
+    ``counts`` are exact word counts (a two-phase aggregate) and
+    ``total_tokens`` the exact token total, so the threshold is exact.
     """
-    total = lines.agg(F.sum(F.size(tokens(F.col(text)))).alias("n")).first()["n"] or 0
-    counts = word_count(lines, text)
-    return counts.where(F.col("count") >= F.lit(share * total)).select("word", "count")
+    return counts.where(F.col("count") >= F.lit(share * total_tokens)).select("word", "count")
 
 
 def line_length_quantiles(
-    lines: DataFrame,
+    lengths: DataFrame,
     quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
     names: tuple[str, ...] = ("p50", "p90", "p99"),
     accuracy: int = 10_000,
-    text: str = "value",
 ) -> DataFrame:
-    """Approximate quantiles of line length (code points) per ``source_file``.
+    """Approximate quantiles of ``chars`` per ``source_file``.
 
     ``percentile_approx`` returns actual lengths whose rank is within
     ``1/accuracy`` of the requested rank.  Its summaries merge across tasks,
     so a file with a large share of all lines is still spread over many.
     """
-    q = F.percentile_approx(F.char_length(F.col(text)), list(quantiles), accuracy)
-    agg = lines.groupBy("source_file").agg(q.alias("q"))
+    q = F.percentile_approx(F.col("chars"), list(quantiles), accuracy)
+    agg = lengths.groupBy("source_file").agg(q.alias("q"))
     return agg.select(
         "source_file", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)]
     )

@@ -3,7 +3,9 @@
 All of them take a table of lines with at least ``line_id`` and ``value``
 (and ``source_file`` where they group by file) and assume one row per line;
 apply :func:`strand.sources.text.distinct_lines` first when the input may
-hold re-read copies.
+hold re-read copies.  Where a per-line number is all that is needed,
+:func:`line_facts` computes it before de-duplication, so the shuffle that
+removes copies carries a few integers per line instead of its text.
 
 Word counts aggregate in two phases: each task counts its own tokens before
 the shuffle, so a very frequent word or a very large file never lands whole
@@ -87,17 +89,29 @@ def blank_line_observer(lines: DataFrame, text: str = "value") -> tuple[DataFram
     return watched, obs
 
 
-def line_metrics_per_file(lines: DataFrame, text: str = "value") -> DataFrame:
+def line_facts(lines: DataFrame, text: str = "value") -> DataFrame:
+    """Per line: ``blank``, ``space_only``, ``tokens`` and ``chars`` (code points)."""
+    value = F.col(text)
+    return lines.select(
+        "line_id",
+        "source_file",
+        (value == "").alias("blank"),
+        is_space_only(value).alias("space_only"),
+        F.size(tokens(value)).alias("tokens"),
+        F.char_length(value).alias("chars"),
+    )
+
+
+def line_metrics_per_file(facts: DataFrame) -> DataFrame:
     """Per ``source_file``: line, blank, white-space, token and character counts.
 
-    Lengths are in Unicode code points.
+    Takes one row of :func:`line_facts` per line.
     """
-    value = F.col(text)
-    return lines.groupBy("source_file").agg(
+    return facts.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(value == "").alias("blank_lines"),
-        F.count_if(is_space_only(value)).alias("space_lines"),
-        F.sum(F.size(tokens(value))).cast("bigint").alias("tokens"),
-        F.sum(F.char_length(value)).cast("bigint").alias("chars"),
-        F.max(F.char_length(value)).cast("int").alias("max_chars"),
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if("space_only").alias("space_lines"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.sum("chars").cast("bigint").alias("chars"),
+        F.max("chars").cast("int").alias("max_chars"),
     )

@@ -16,8 +16,16 @@ _LINES = "(SELECT DISTINCT line_id, source_file, line_no, value FROM text_lines)
 _TOKENS = r"list_filter(string_split_regex(value, '[ \t\n\x0B\f\r]+'), lambda x: x <> '')"
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_lines(read_table(spark, data_dir, "text_lines"))
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "text_lines")
+
+
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return distinct_lines(_raw(spark, data_dir), *(columns or ("value",)))
+
+
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_lines(text.line_facts(_raw(spark, data_dir)), "source_file", "blank", "space_only", "tokens", "chars")
 
 
 def text_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +69,7 @@ GROUP BY word
 
 def word_count_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's vocabulary with frequencies."""
-    return text.word_count_per_file(_lines(spark, data_dir))
+    return text.word_count_per_file(_lines(spark, data_dir, "source_file", "value"))
 
 
 WORD_COUNTS_PER_FILE_SQL = f"""
@@ -97,7 +105,8 @@ PAIR_LINES_SQL = f"SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS
 
 def blank_line_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are exactly empty, with their file and line number."""
-    return text.blank_lines(_lines(spark, data_dir)).select("line_id", "source_file", "line_no")
+    blank = text.blank_lines(_raw(spark, data_dir))
+    return distinct_lines(blank, "source_file", "line_no")
 
 
 BLANK_LINES_SQL = f"SELECT line_id, source_file, line_no FROM {_LINES} WHERE value = ''"
@@ -105,7 +114,8 @@ BLANK_LINES_SQL = f"SELECT line_id, source_file, line_no FROM {_LINES} WHERE val
 
 def blank_line_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of exactly empty lines."""
-    return text.blank_line_count(_lines(spark, data_dir))
+    blank = distinct_lines(text.blank_lines(_raw(spark, data_dir)), "value")
+    return blank.agg(F.count(F.lit(1)).alias("blank_lines"))
 
 
 BLANK_LINE_COUNT_SQL = f"SELECT CAST(count(*) FILTER (WHERE value = '') AS BIGINT) AS blank_lines FROM {_LINES}"
@@ -131,7 +141,7 @@ FROM {_LINES}
 
 def line_metrics_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, blank and white-space lines, tokens, characters, longest line."""
-    return text.line_metrics_per_file(_lines(spark, data_dir))
+    return text.line_metrics_per_file(_facts(spark, data_dir))
 
 
 LINE_METRICS_PER_FILE_SQL = rf"""
@@ -154,7 +164,8 @@ def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that make up at least 0.5% of all tokens, with their counts."""
-    return approx.frequent_words(_lines(spark, data_dir), share=0.005)
+    total = _facts(spark, data_dir).agg(F.sum("tokens")).first()[0] or 0
+    return approx.frequent_words(text.word_count(_lines(spark, data_dir)), total, share=0.005)
 
 
 FREQUENT_WORDS_SQL = f"""
@@ -165,4 +176,5 @@ SELECT word, count FROM c WHERE count >= 0.005 * (SELECT sum(count) FROM c)
 
 def approx_line_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line length per file."""
-    return approx.line_length_quantiles(_lines(spark, data_dir))
+    lengths = distinct_lines(_raw(spark, data_dir).select("line_id", "source_file", F.char_length("value").alias("chars")), "source_file", "chars")
+    return approx.line_length_quantiles(lengths)

@@ -23,14 +23,21 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line id; later copies of a line are re-reads and dropped."""
-    return lines.dropDuplicates(["line_id"])
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per line id, keeping ``line_id`` and ``columns`` (default: all).
+
+    Copies of a line share every column, so de-duplicating on the selected
+    columns is the same as de-duplicating on the line id, and it plans as a
+    hash aggregate on the columns themselves.  Select only what the next
+    step needs: a per-line number shuffles far less than the line's text.
+    """
+    cols = list(columns) if columns else [c for c in lines.columns if c != "line_id"]
+    return lines.select("line_id", *cols).distinct()
 
 
 def text_scan(lines: DataFrame) -> DataFrame:
     """Lines exactly as stored, one per line id, blank lines included."""
-    return distinct_lines(lines).select(
+    return distinct_lines(lines, "source_file", "line_no", "value").select(
         F.col("line_id").cast("bigint"),
         F.col("source_file").cast("string"),
         F.col("line_no").cast("int"),
