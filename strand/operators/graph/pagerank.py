@@ -9,7 +9,8 @@ ranked but send nothing.
 
 Repeated links are folded once into ``(src, dst, share)`` with
 ``share = m / L(src)``; that table is checkpointed hash-partitioned on
-``src`` and reused by every round.  A round is one join of the ranks with
+``src`` (a source with very many targets is spread over several buckets,
+see :mod:`strand.operators.graph.skew`) and reused by every round.  A round is one join of the ranks with
 it and one two-phase sum per target, so a hub target is summed inside each
 task before the shuffle.  Every few rounds the ranks are written as Parquet under the
 run folder: the plan never holds more than that many rounds of lineage, a
@@ -26,6 +27,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strand.operators.graph.skew import SALT, hot_keys, replicate_rows, salt_rows
 from strand.session import cut_lineage
 
 
@@ -40,14 +42,48 @@ def link_shares(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     )
 
 
-def rank_contributions(shares: DataFrame, ranks: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ShareTable:
+    """Link shares laid out for one join per round.
+
+    ``shares`` (``src``, ``dst``, ``share``, ``_salt``) is checkpointed and
+    hash-partitioned on ``(src, _salt)``; a source with more than
+    ``rows_per_task`` distinct targets is spread over several buckets,
+    listed in ``hot``.
+    """
+
+    shares: DataFrame
+    hot: DataFrame
+
+
+def share_table(links: DataFrame, rows_per_task: int = 1_000_000) -> ShareTable:
+    shares = link_shares(links).select("src", "dst", "share")
+    hot = F.broadcast(hot_keys(shares, "src", rows_per_task)).persist()
+    salted = salt_rows(shares, "src", "dst", hot).repartition("src", SALT)
+    return ShareTable(shares=cut_lineage(salted), hot=hot)
+
+
+def _as_share_table(shares: DataFrame | ShareTable) -> ShareTable:
+    if isinstance(shares, ShareTable):
+        return shares
+    spark = shares.sparkSession
+    src_type = shares.schema["src"].dataType.simpleString()
+    return ShareTable(
+        shares=shares.withColumn(SALT, F.lit(0)),
+        hot=spark.createDataFrame([], f"src {src_type}, buckets int"),
+    )
+
+
+def rank_contributions(shares: DataFrame | ShareTable, ranks: DataFrame) -> DataFrame:
     """``src``, ``dst``, ``contribution``: what each ranked source sends to each target."""
-    return shares.join(ranks.withColumnRenamed("id", "src"), "src").select(
+    table = _as_share_table(shares)
+    senders = replicate_rows(ranks.withColumnRenamed("id", "src"), "src", table.hot)
+    return table.shares.join(senders, ["src", SALT]).select(
         "src", "dst", (F.col("rank") * F.col("share")).alias("contribution")
     )
 
 
-def spread_once(shares: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+def spread_once(shares: DataFrame | ShareTable, ranks: DataFrame, damping: float) -> DataFrame:
     """Ranks after one round: ``id``, ``rank`` for every page that received rank."""
     teleport = float(Decimal(1) - Decimal(repr(damping)))
     received = rank_contributions(shares, ranks).groupBy("dst").agg(
@@ -103,6 +139,7 @@ def pagerank(
     rounds: int = 10,
     damping: float = 0.85,
     save_every: int = 5,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """``id``, ``rank`` after exactly ``rounds`` rounds.
 
@@ -115,7 +152,7 @@ def pagerank(
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
-    shares = cut_lineage(link_shares(links))
+    shares = share_table(links, rows_per_task)
     n, ranks = _start(spark, run, sources)
     while n < rounds:
         step = min(save_every, rounds - n)
@@ -135,6 +172,7 @@ def pagerank_until_converged(
     tolerance: float = 1e-10,
     max_rounds: int = 1000,
     save_every: int = 5,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """``id``, ``rank`` once no rank moves by more than ``tolerance``.
 
@@ -150,7 +188,7 @@ def pagerank_until_converged(
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
-    shares = cut_lineage(link_shares(links))
+    shares = share_table(links, rows_per_task)
     n, ranks = _start(spark, run, sources)
     while n < max_rounds:
         step = min(save_every, max_rounds - n)

@@ -72,6 +72,19 @@ def json_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded
 
 
+def _json_encoded_sql() -> str:
+    name = "to_json(name)"
+    for code in ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F"):
+        name = f"replace({name}, '\\u{code}', '\\u{code.lower()}')"
+    return (
+        "SELECT person_id, '{\"name\":' || coalesce(" + name + ", 'null') || "
+        "',\"age\":' || coalesce(CAST(age AS VARCHAR), 'null') || '}' AS json FROM people"
+    )
+
+
+JSON_ENCODED_SQL = _json_encoded_sql()
+
+
 def sql_select_limit(spark: SparkSession, records: DataFrame, n: int = 2) -> DataFrame:
     """Register ``records`` as view ``person`` and select the first ``n`` names by SQL.
 

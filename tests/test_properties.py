@@ -88,3 +88,21 @@ def test_rank_plan_size_stays_flat(spark, scratch_dir):
     short = pr.pagerank(g.links, g.sources, scratch_dir + "/a", rounds=5)
     long = pr.pagerank(g.links, g.sources, scratch_dir + "/b", rounds=40)
     assert len(_plan(short)) == len(_plan(long).replace(scratch_dir + "/b", scratch_dir + "/a").replace("00040", "00005"))
+
+
+def test_hot_keys_give_the_same_results(spark, scratch_dir):
+    """Spreading hub keys over buckets changes only the layout, not the answer."""
+    lines = ["h:" + ",".join(f"p{i}" for i in range(40)), "p1:h,p2", "p2:h", "p3:p1"]
+    g = adjacency_parse(spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string"))
+    plain = dict(pr.pagerank(g.links, g.sources, scratch_dir + "/a").collect())
+    spread = dict(pr.pagerank(g.links, g.sources, scratch_dir + "/b", rows_per_task=3).collect())
+    assert plain.keys() == spread.keys()
+    assert all(abs(plain[k] - spread[k]) <= 1e-12 for k in plain)
+    pairs = [(1, i) for i in range(2, 30)] + [(i, i + 1) for i in range(2, 29)] + [(30, 31), (31, 32), (30, 32)]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src bigint, dst bigint, weight bigint")
+    gg = cm.build_graph(edges)
+    gg = cm.Graph(vertices=gg.vertices.select("id", "internal_weight", "node_weight"), edges=gg.edges)
+    a = lv.louvain_level(gg, scratch_dir + "/la")
+    b = lv.louvain_level(gg, scratch_dir + "/lb", rows_per_task=4)
+    assert sorted(a.partition.select("id", "community").collect()) == sorted(b.partition.select("id", "community").collect())
+    assert a.moves == b.moves

@@ -18,6 +18,7 @@ CASES = [
     (pj.square_job, pj.SQUARE_SQL),
     (pj.scalar_udf_job, pj.SCALAR_UDF_SQL),
     (pj.csv_sink_job, pj.QUOTED_CSV_SQL),
+    (pj.json_encode_job, pj.JSON_ENCODED_SQL),
     (kj.sum_by_key_job, kj.SUM_BY_KEY_SQL),
     (kj.value_suffix_job, kj.VALUE_SUFFIX_SQL),
     (kj.kv_out_of_range_job, kj.KV_OUT_OF_RANGE_SQL),
