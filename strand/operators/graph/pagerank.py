@@ -53,34 +53,28 @@ class ShareTable:
     """
 
     shares: DataFrame
-    hot: DataFrame
+    hot: DataFrame | None
 
 
 def share_table(links: DataFrame, rows_per_task: int = 1_000_000) -> ShareTable:
     shares = link_shares(links).select("src", "dst", "share")
-    hot = F.broadcast(hot_keys(shares, "src", rows_per_task)).persist()
+    hot = hot_keys(shares, "src", rows_per_task).persist()
+    if hot.isEmpty():
+        hot.unpersist()
+        return ShareTable(shares=cut_lineage(shares.repartition("src")), hot=None)
     salted = salt_rows(shares, "src", "dst", hot).repartition("src", SALT)
     return ShareTable(shares=cut_lineage(salted), hot=hot)
 
 
-def _as_share_table(shares: DataFrame | ShareTable) -> ShareTable:
-    if isinstance(shares, ShareTable):
-        return shares
-    spark = shares.sparkSession
-    src_type = shares.schema["src"].dataType.simpleString()
-    return ShareTable(
-        shares=shares.withColumn(SALT, F.lit(0)),
-        hot=spark.createDataFrame([], f"src {src_type}, buckets int"),
-    )
-
-
 def rank_contributions(shares: DataFrame | ShareTable, ranks: DataFrame) -> DataFrame:
     """``src``, ``dst``, ``contribution``: what each ranked source sends to each target."""
-    table = _as_share_table(shares)
-    senders = replicate_rows(ranks.withColumnRenamed("id", "src"), "src", table.hot)
-    return table.shares.join(senders, ["src", SALT]).select(
-        "src", "dst", (F.col("rank") * F.col("share")).alias("contribution")
-    )
+    table = shares if isinstance(shares, ShareTable) else ShareTable(shares=shares, hot=None)
+    senders = ranks.withColumnRenamed("id", "src")
+    if table.hot is None:
+        joined = table.shares.join(senders, "src")
+    else:
+        joined = table.shares.join(replicate_rows(senders, "src", table.hot), ["src", SALT])
+    return joined.select("src", "dst", (F.col("rank") * F.col("share")).alias("contribution"))
 
 
 def spread_once(shares: DataFrame | ShareTable, ranks: DataFrame, damping: float) -> DataFrame:
