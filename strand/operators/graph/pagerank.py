@@ -20,7 +20,6 @@ the last rounds on disk.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.operators.graph.skew import SALT, hot_keys, replicate_rows, salt_rows
-from strand.session import cut_lineage
+from strand.session import complete_folders, cut_lineage, write_once
 
 
 def link_shares(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -91,39 +90,35 @@ def spread_once(shares: DataFrame | ShareTable, ranks: DataFrame, damping: float
 
 @dataclass(frozen=True)
 class RankRun:
-    """Where a rank-spreading run keeps its per-round state."""
+    """Where a rank-spreading run keeps its per-round state: ``round=<n>``."""
 
     folder: str
 
     def round_path(self, n: int) -> str:
         return f"{self.folder}/round={n:05d}"
 
-    def completed_rounds(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        done = []
-        for status in fs.listStatus(path):
-            m = re.fullmatch(r"round=(\d+)", status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(m.group(1)))
-        return sorted(done)
+    def completed_rounds(self, spark: SparkSession) -> dict[int, str]:
+        return complete_folders(spark, self.folder, "round=")
+
+    def save(self, df: DataFrame, n: int) -> DataFrame:
+        """Write round ``n`` once and return it read back from the files."""
+        path = write_once(df, self.round_path(n))
+        return df.sparkSession.read.parquet(path)
+
+
+def _ranks_of(saved: DataFrame) -> DataFrame:
+    return saved.where(F.col("rank").isNotNull()).select("id", "rank")
 
 
 def _start(spark: SparkSession, run: RankRun, sources: DataFrame) -> tuple[int, DataFrame]:
     done = run.completed_rounds(spark)
     if done:
-        n = done[-1]
-        saved = spark.read.parquet(run.round_path(n))
-        return n, saved.where(F.col("rank").isNotNull()).select("id", "rank")
+        n = max(done)
+        return n, _ranks_of(spark.read.parquet(done[n]))
     start = sources.select(F.col("src").alias("id")).distinct().select(
         "id", F.lit(1.0).alias("rank")
     )
-    start.write.parquet(run.round_path(0))
-    return 0, spark.read.parquet(run.round_path(0)).where(F.col("rank").isNotNull()).select("id", "rank")
+    return 0, _ranks_of(run.save(start, 0))
 
 
 def pagerank(
@@ -153,8 +148,7 @@ def pagerank(
         for _ in range(step):
             ranks = spread_once(shares, ranks, damping)
         n += step
-        ranks.write.parquet(run.round_path(n))
-        ranks = spark.read.parquet(run.round_path(n))
+        ranks = _ranks_of(run.save(ranks, n))
     return ranks
 
 
@@ -192,17 +186,16 @@ def pagerank_until_converged(
         last = spread_once(shares, before, damping)
         n += step
         both = last.alias("n").join(before.alias("o"), "id", "full_outer")
-        both.select(
+        written = run.save(both.select(
             "id",
             F.col("n.rank").alias("rank"),
             F.abs(F.col("n.rank") - F.col("o.rank")).alias("delta"),
             (F.col("n.rank").isNull() | F.col("o.rank").isNull()).alias("set_changed"),
-        ).write.parquet(run.round_path(n))
-        written = spark.read.parquet(run.round_path(n))
+        ), n)
         stats = written.agg(
             F.max("delta").alias("delta"), F.count_if("set_changed").alias("set_changed")
         ).first()
-        ranks = written.where(F.col("rank").isNotNull()).select("id", "rank")
+        ranks = _ranks_of(written)
         if stats["set_changed"] == 0 and (stats["delta"] or 0.0) <= tolerance:
             break
     return ranks

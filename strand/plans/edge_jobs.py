@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strand.operators.graph import community as cm
 from strand.operators.graph import louvain as lv
-from strand.session import new_folder, read_table, work_root
+from strand.session import new_folder, read_table, work_root, write_once
 from strand.sources import Parsed
 from strand.sources.edges import edge_list_parse
 
@@ -293,8 +293,7 @@ def louvain_run(spark: SparkSession, data_dir: str) -> lv.LouvainRun:
     folder = f"{work_root(spark)}/strand/louvain-{key}"
     parsed = parse_edges(spark, data_dir)
     run = lv.LouvainRun(folder)
-    if not run.exists(spark, run.path("rejects")):
-        parsed.rejects.write.parquet(run.path("rejects"))
+    write_once(parsed.rejects, run.path("rejects"))
     g = cm.build_graph(parsed.good)
     g = cm.Graph(vertices=g.vertices.select("id", "internal_weight", "node_weight"), edges=g.edges)
     return lv.louvain(g, folder)

@@ -67,3 +67,58 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of an input folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its success marker exists)."""
+    jvm, p, fs = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet at ``path`` unless a finished write is there.
+
+    Returns the folder holding the rows.  A folder left half-written by an
+    earlier, interrupted run is never removed; the rows go to a new sibling
+    ``<path>.retry-<id>`` instead, and readers resolve it with
+    :func:`complete_folders`.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        df.write.parquet(path)
+        return path
+    if is_complete(spark, path):
+        return path
+    retry = f"{path}.retry-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(retry)
+    return retry
+
+
+def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Finished folders ``<prefix><n>`` (or their retries) under ``folder``, by ``n``."""
+    import re
+
+    jvm, root, fs = _fs(spark, folder)
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    pattern = re.compile(re.escape(prefix) + r"(\d+)(?:\.retry-[0-9a-f]+)?")
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        m = pattern.fullmatch(name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            n = int(m.group(1))
+            if n not in found or name == f"{prefix}{m.group(1)}":
+                found[n] = f"{folder}/{name}"
+    return found

@@ -15,17 +15,12 @@ keeps only its newest row per key before the shuffle.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from strand.session import complete_folders, write_once
 
 
 def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -43,16 +38,11 @@ class KeyedTable:
     key: tuple[str, ...]
     order: tuple[str, ...]
 
+    def batch_folders(self, spark: SparkSession) -> dict[int, str]:
+        return complete_folders(spark, self.folder, "batch=")
+
     def batches(self, spark: SparkSession) -> list[int]:
-        jvm, root, fs = _fs(spark, self.folder)
-        if not fs.exists(root):
-            return []
-        found = []
-        for st in fs.listStatus(root):
-            m = re.fullmatch(r"batch=(\d+)", st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return sorted(self.batch_folders(spark))
 
     def batch_path(self, n: int) -> str:
         return f"{self.folder}/batch={n:09d}"
@@ -61,13 +51,14 @@ class KeyedTable:
         """Add ``updates`` as batch ``batch``; False when that batch is already stored.
 
         Rows are reduced to the newest per key within the batch first.  A
-        half-written batch (no success marker) is replaced.
+        batch left half-written by an interrupted run is written again
+        beside it, never over it.
         """
         spark = updates.sparkSession
-        if batch in self.batches(spark):
+        if batch in self.batch_folders(spark):
             return False
         reduced = latest_per_key(updates, list(self.key), list(self.order))
-        reduced.write.mode("overwrite").parquet(self.batch_path(batch))
+        write_once(reduced, self.batch_path(batch))
         return True
 
     def next_batch(self, spark: SparkSession) -> int:
@@ -76,12 +67,10 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The resolved table: the newest row of every key."""
-        rows = spark.read.option("basePath", self.folder).parquet(
-            *[self.batch_path(n) for n in self.batches(spark)]
-        ).drop("batch")
+        rows = spark.read.parquet(*self.batch_folders(spark).values())
         return latest_per_key(rows, list(self.key), list(self.order))
 
     def compact(self, spark: SparkSession) -> None:
         """Store the resolved table as one new batch (older batches stay readable)."""
         n = self.next_batch(spark)
-        self.read(spark).write.parquet(self.batch_path(n))
+        write_once(self.read(spark), self.batch_path(n))

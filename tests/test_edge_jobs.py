@@ -147,3 +147,21 @@ def test_parse_reasons(spark):
     reasons = dict((r.line_id, r.reason) for r in p.rejects.collect())
     assert reasons == {4: "token_count", 5: "not_integer", 6: "token_count", 7: "not_integer",
                        8: "not_integer", 9: "bad_weight", 10: "token_count", 11: "not_integer"}
+
+
+def test_resume_after_a_half_written_level(spark, scratch_dir):
+    import os
+
+    g = graph_from(spark, sample_lines())
+    fresh = lv.louvain(g, scratch_dir + "/fresh")
+    want = sorted(tuple(r) for r in lv.final_membership(spark, fresh).collect())
+    folder = scratch_dir + "/crashed"
+    # a run that stopped while writing level 0 leaves a folder without its success marker
+    os.makedirs(folder + "/vertices/level=0")
+    open(folder + "/vertices/level=0/part-00000-partial.parquet", "w").close()
+    os.makedirs(folder + "/work/level=0/attempt-old/pass=000")
+    run = lv.louvain(g, folder)
+    assert sorted(tuple(r) for r in lv.final_membership(spark, run).collect()) == want
+    assert sorted(tuple(r) for r in lv.saved_vertices(spark, run).collect()) == sorted(
+        tuple(r) for r in lv.saved_vertices(spark, fresh).collect()
+    )
