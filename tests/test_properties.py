@@ -106,3 +106,18 @@ def test_hot_keys_give_the_same_results(spark, scratch_dir):
     b = lv.louvain_level(gg, scratch_dir + "/lb", rows_per_task=4)
     assert sorted(a.partition.select("id", "community").collect()) == sorted(b.partition.select("id", "community").collect())
     assert a.moves == b.moves
+
+
+def test_packed_choice_matches_pair_order(spark):
+    """The packed (score, label) maximum picks the same candidate as the pair order."""
+    big = 2**63 - 1
+    rows = [(1, 0, 1, 1), (1, 5, 3, 1), (1, 5, big, 1), (1, -7, 2, 1),
+            (2, -10, 2, 2), (2, -3, 4, 2), (2, -3, big - 1, 2), (3, 0, 3, 3), (3, 0, 9, 3),
+            (4, -9, 4, 4), (4, -2, 1, 4), (4, -1, big, 4)]
+    scores = spark.createDataFrame(rows, "id bigint, score bigint, c bigint, own bigint").selectExpr(
+        "id", "score", "c", "own", "0L AS w_in", "0L AS c_tot", "0L AS internal_weight", "0L AS node_weight", "1L AS k"
+    )
+    got = {r.id: r.community for r in lv.move(scores, toward_smaller=False).collect()}
+    assert got == {1: big, 2: 2, 3: 3, 4: 4}
+    exact = scores.withColumn("score", scores.score.cast("decimal(38,0)"))
+    assert {r.id: r.community for r in lv.move(exact, toward_smaller=False).collect()} == got
