@@ -141,8 +141,10 @@ def pagerank(
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
-    shares = share_table(links, rows_per_task)
     n, ranks = _start(spark, run, sources)
+    if n >= rounds:
+        return ranks
+    shares = share_table(links, rows_per_task)
     while n < rounds:
         step = min(save_every, rounds - n)
         for _ in range(step):

@@ -7,14 +7,12 @@ so those jobs show each step of the community search in isolation.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.operators.graph import community as cm
 from strand.operators.graph import louvain as lv
-from strand.session import new_folder, read_table, work_root, write_once
+from strand.session import input_fingerprint, new_folder, read_table, work_root, write_once
 from strand.sources import Parsed
 from strand.sources.edges import edge_list_parse
 
@@ -283,15 +281,15 @@ def louvain_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def louvain_run(spark: SparkSession, data_dir: str) -> lv.LouvainRun:
     """The multi-level run over ``data_dir``'s edge lines.
 
-    The run folder is named after the input path, so the jobs that report
-    on one run (memberships, saved levels, history, sizes) share it, and a
-    stopped run resumes where it stopped.  Bad lines are quarantined next
+    The run folder is named after the input files (path, size and
+    modification time) and the parameters, so the jobs that report on one
+    run (memberships, saved levels, history, sizes) share it, and a stopped
+    run resumes where it stopped.  Bad lines are quarantined next
     to it once.
     """
-    path = read_table(spark, data_dir, "edge_lines").inputFiles()
-    key = hashlib.sha256("|".join(sorted(path)).encode()).hexdigest()[:16]
-    folder = f"{work_root(spark)}/strand/louvain-{key}"
-    parsed = parse_edges(spark, data_dir)
+    raw = read_table(spark, data_dir, "edge_lines")
+    folder = f"{work_root(spark)}/strand/louvain-{input_fingerprint(raw, 0.001, 3, 50)}"
+    parsed = edge_list_parse(raw)
     run = lv.LouvainRun(folder)
     write_once(parsed.rejects, run.path("rejects"))
     g = cm.build_graph(parsed.good)

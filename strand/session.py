@@ -122,3 +122,21 @@ def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int,
             if n not in found or name == f"{prefix}{m.group(1)}":
                 found[n] = f"{folder}/{name}"
     return found
+
+
+def input_fingerprint(df: DataFrame, *params: object) -> str:
+    """A short key for the files behind ``df`` (path, size, modification time) and ``params``.
+
+    Jobs that resume from a folder name it with this key, so reruns over the
+    same, unchanged input share one run, and changed input starts a new one.
+    """
+    import hashlib
+
+    spark = df.sparkSession
+    parts = []
+    for f in sorted(df.inputFiles()):
+        _, p, fs = _fs(spark, f)
+        st = fs.getFileStatus(p)
+        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    parts.extend(repr(x) for x in params)
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
