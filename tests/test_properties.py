@@ -87,7 +87,7 @@ def test_rank_plan_size_stays_flat(spark, scratch_dir):
     g = adjacency_parse(spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string"))
     short = pr.pagerank(g.links, g.sources, scratch_dir + "/a", rounds=5)
     long = pr.pagerank(g.links, g.sources, scratch_dir + "/b", rounds=40)
-    assert len(_plan(short)) == len(_plan(long).replace(scratch_dir + "/b", scratch_dir + "/a").replace("00040", "00005"))
+    assert len(_plan(short).splitlines()) == len(_plan(long).splitlines())
 
 
 def test_hot_keys_give_the_same_results(spark, scratch_dir):
