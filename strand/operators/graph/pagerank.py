@@ -161,7 +161,7 @@ def pagerank_until_converged(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 1000,
-    save_every: int = 5,
+    save_every: int = 10,
     rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """``id``, ``rank`` once no rank moves by more than ``tolerance``.
