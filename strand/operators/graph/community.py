@@ -173,6 +173,19 @@ def community_internal_weight(edges: DataFrame, part: DataFrame) -> DataFrame:
     )
 
 
+def community_sizes(graph: Graph, membership: DataFrame) -> DataFrame:
+    """``community``, ``members``, ``sigma_tot``, ``internal_weight`` of a labelling.
+
+    ``membership`` maps every vertex ``id`` of ``graph`` to a ``community``.
+    """
+    part = graph.vertices.select("id", "internal_weight", "node_weight").join(
+        membership.select("id", "community"), "id"
+    )
+    return community_internal_weight(graph.edges, part).select(
+        "community", "members", "sigma_tot", "internal_weight"
+    )
+
+
 def inter_community_edges(edges: DataFrame, part: DataFrame) -> DataFrame:
     """Edges between different communities as merged community pairs."""
     t = triplets(edges, part).where(F.col("src_community") != F.col("dst_community"))

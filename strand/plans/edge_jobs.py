@@ -315,9 +315,4 @@ def louvain_q_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final communities of a multi-level run: members, total and internal weight."""
     run = louvain_run(spark, data_dir)
-    member = lv.final_membership(spark, run).select("id", "community")
-    g = graph_of(spark, data_dir)
-    part = g.vertices.select("id", "internal_weight", "node_weight").join(member, "id")
-    return cm.community_internal_weight(g.edges, part).select(
-        "community", "members", "sigma_tot", "internal_weight"
-    )
+    return cm.community_sizes(graph_of(spark, data_dir), lv.final_membership(spark, run))

@@ -165,3 +165,13 @@ def test_resume_after_a_half_written_level(spark, scratch_dir):
     assert sorted(tuple(r) for r in lv.saved_vertices(spark, run).collect()) == sorted(
         tuple(r) for r in lv.saved_vertices(spark, fresh).collect()
     )
+
+
+def test_community_sizes_of_the_six_cliques(spark, scratch_dir):
+    g = graph_from(spark, sample_lines())
+    run = lv.louvain(g, scratch_dir + "/run")
+    sizes = {r.community: (r.members, r.sigma_tot, r.internal_weight)
+             for r in cm.community_sizes(g, lv.final_membership(spark, run)).collect()}
+    big, small = (5, 23, 20), (4, 15, 12)
+    assert sizes == {4: big, 14: big, 24: big, 7: small, 17: small, 27: small}
+    assert sum(v[1] for v in sizes.values()) == 114

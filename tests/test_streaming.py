@@ -115,3 +115,23 @@ def test_hourly_stream_counts_every_message_in_one_batch(spark, odd_dir, scratch
         .select("id").distinct().count()
     )
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        ("stream_word_count_job", "WORD_COUNTS_SQL"),
+        ("stream_blank_line_count_job", "BLANK_LINE_COUNT_SQL"),
+        ("stream_edge_merge_job", "MERGED_EDGES_SQL"),
+        ("stream_kv_totals_job", "SUM_BY_KEY_SQL"),
+        ("stream_tweet_ingest_job", "STORED_STATUS_SQL"),
+        ("stream_tweet_upsert_job", "LATEST_STATUS_SQL"),
+    ],
+)
+def test_stream_jobs_match_sql(spark, odd_dir, job, sql):
+    from strand.plans import edge_jobs, kv_jobs, stream_jobs, text_jobs, tweet_jobs
+    from tests.oracle import assert_same_rows
+
+    statements = {m: getattr(mod, m) for mod in (edge_jobs, kv_jobs, stream_jobs, text_jobs, tweet_jobs)
+                  for m in dir(mod) if m.endswith("_SQL")}
+    assert_same_rows(getattr(stream_jobs, job)(spark, odd_dir), odd_dir, statements[sql])
