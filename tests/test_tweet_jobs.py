@@ -56,3 +56,17 @@ def test_keyed_table_merges_in_any_batches(spark, scratch_dir):
     a = sorted(tuple(r) for r in whole.read(spark).collect())
     b = sorted(tuple(r) for r in parts.read(spark).collect())
     assert a == b == [(1, 30, "c"), (2, 5, "x")]
+
+
+def test_keyed_table_compacts_to_a_base(spark, scratch_dir):
+    def df(rs):
+        return spark.createDataFrame(rs, "id bigint, line_id bigint, v string")
+
+    t = KeyedTable(scratch_dir + "/t", ("id",), ("line_id",), compact_every=3)
+    rows = [(i % 3, i, f"v{i}") for i in range(8)]
+    for i, r in enumerate(rows):
+        t.merge(df([r]), i)
+    assert t.base(spark)[0] >= 3
+    assert len(t.live_folders(spark)) <= 5
+    assert t.batches(spark) == list(range(8))
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == [(0, 6, "v6"), (1, 7, "v7"), (2, 5, "v5")]
