@@ -175,3 +175,19 @@ def test_community_sizes_of_the_six_cliques(spark, scratch_dir):
     big, small = (5, 23, 20), (4, 15, 12)
     assert sizes == {4: big, 14: big, 24: big, 7: small, 17: small, 27: small}
     assert sum(v[1] for v in sizes.values()) == 114
+
+
+def test_multi_level_laws_on_edge_lines(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    hist = sorted(tuple(r) for r in ej.louvain_q_history_job(spark, sf_small).collect())
+    assert [h[0] for h in hist] == list(range(len(hist)))
+    assert all(b[1] >= a[1] - 1e-12 for a, b in zip(hist, hist[1:]))
+    saved = ej.louvain_level_sink_job(spark, sf_small)
+    m_per_level = {r.level: r.m for r in saved.groupBy("level").agg(
+        F.sum(F.col("internal_weight") + F.col("node_weight")).alias("m")).collect()}
+    assert len(set(m_per_level.values())) == 1
+    assert m_per_level[0] == ej.total_graph_weight_job(spark, sf_small).first()["m"]
+    members = ej.louvain_job(spark, sf_small)
+    assert members.count() == ej.graph_of(spark, sf_small).vertices.count()
+    assert {r.level for r in members.select("level").distinct().collect()} == {hist[-1][0]}
