@@ -25,7 +25,3 @@ def utc_day(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
-
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding ``ts``."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
