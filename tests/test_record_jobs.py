@@ -76,3 +76,15 @@ def test_mean_fixtures(spark):
     for values, want in (([1, 2, 3, 4], 2), ([-3, -4], -3), ([-7, 0], -3), ([], None), ([46341], 46341)):
         df = spark.createDataFrame([(v,) for v in values], "x int")
         assert pj.integer_mean(df, "x").first()["mean"] == want
+
+
+def test_records_have_the_declared_types(spark, odd_dir):
+    types = [(f.name, f.dataType.simpleString()) for f in pj.records_table_job(spark, odd_dir).schema.fields]
+    assert types == [("person_id", "bigint"), ("name", "string"), ("age", "int")]
+
+
+def test_two_years_passes_is_a_session_function(spark, odd_dir):
+    pj.scalar_udf_job(spark, odd_dir).collect()
+    assert spark.catalog.functionExists("twoyearspasses")
+    row = spark.sql("SELECT twoyearspasses(2147483647) AS a, twoyearspasses(NULL) AS b").first()
+    assert (row.a, row.b) == (2147483649, None)

@@ -70,3 +70,11 @@ def test_keyed_table_compacts_to_a_base(spark, scratch_dir):
     assert len(t.live_folders(spark)) <= 5
     assert t.batches(spark) == list(range(8))
     assert sorted(tuple(r) for r in t.read(spark).collect()) == [(0, 6, "v6"), (1, 7, "v7"), (2, 5, "v5")]
+
+
+def test_ids_through_a_global_view(spark, odd_dir):
+    documents = tj.docs(spark, odd_dir)
+    local = sorted(r.id or 0 for r in tj.json_sql_select(spark, documents).collect())
+    shared = sorted(r.id or 0 for r in tj.json_sql_select(spark, documents, global_view=True).collect())
+    assert local == shared and len(local) == documents.count()
+    assert spark.newSession().sql("SELECT count(*) FROM global_temp.tweet").first()[0] == len(local)
