@@ -72,3 +72,10 @@ def test_line_length_quantiles_within_rank_bound(spark, sf_small):
             v = got[f][name]
             ranks = [i + 1 for i, x in enumerate(lengths) if x == v]
             assert ranks and min(abs(r - want_rank) for r in ranks) <= 0.01 * n + 1e-9
+
+
+def test_blank_count_pushes_its_filter_and_prunes_columns(spark, sf_small):
+    plan = tj.blank_line_count_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(value,)" in plan
+    assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
+    assert "SortAggregate" not in plan
