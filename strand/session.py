@@ -1,9 +1,10 @@
 """Session helpers: shared work folders and lineage cuts.
 
 Jobs that write output or cut lineage need a folder every executor can
-reach.  That folder is the one the cluster names in ``spark.checkpoint.dir``;
-it is read from the session and never invented here, because a machine-local
-temporary folder would break as soon as tasks run on more than one host.
+reach.  That folder is the one the cluster names in ``spark.checkpoint.dir``.
+Where it names none, the session's warehouse folder serves, which its executors
+share as well.  A machine-local temporary folder would break as soon as tasks
+run on more than one host.
 """
 
 from __future__ import annotations
@@ -14,20 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-class WorkFolderMissing(RuntimeError):
-    """Raised when the session names no shared checkpoint folder."""
-
-
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise WorkFolderMissing(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    """The shared folder for intermediate data, as the session names it when a job runs."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir") + "/work").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
