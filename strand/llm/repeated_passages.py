@@ -63,10 +63,14 @@ def windows_of(texts: list[bytes], size: int) -> Windows:
     lengths = ends - starts
     text = np.append(0, np.cumsum(data[ends[:-1]] == 10))
 
-    place = np.arange(len(data)) - np.repeat(starts, lengths + 1)
-    terms = (data.astype(np.uint64) + np.uint64(1)) * _powers(WORD_FACTOR, int(lengths.max()) + 1)[place]
+    place = np.arange(len(data), dtype=np.int32)
+    place -= np.repeat(starts.astype(np.int32), lengths + 1)
+    terms = _powers(WORD_FACTOR, int(lengths.max()) + 1)[place]
+    del place
+    terms *= data + np.uint16(1)
     terms[ends] = 0
     words = _mixed(np.add.reduceat(terms, starts))
+    del terms
 
     count = max(len(words) - size + 1, 0)
     first = np.flatnonzero(text[:count] == text[size - 1 :][:count])
@@ -150,7 +154,7 @@ def _range_rows(ranges: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
 def _pack(keys: np.ndarray, tags: np.ndarray, starts: np.ndarray, strings: list[bytes]) -> bytes:
     head = np.array([len(strings)], "<i8").tobytes() + keys.astype("<i8").tobytes()
     head += tags.astype("<i4").tobytes() + starts.astype("<i4").tobytes()
-    return zstandard.compress(head + b"\n".join(strings), 3)
+    return zstandard.compress(head + b"\n".join(strings), 6)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
