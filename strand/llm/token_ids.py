@@ -47,17 +47,32 @@ def byte_level_encoder(definition: str) -> tiktoken.Encoding:
 
 
 class WordEncoder:
-    """An encoder for tokenizers that drop white space.
+    """An encoder for tokenizers that drop white space and have a special token.
 
     Such a tokenizer gives a word the same ids wherever it stands, so the words
     a worker process has met before are looked up instead of encoded again.
+    New ones are encoded together, parted by the special token.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.plain, self.joined = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.plain.encode_special_tokens = True
+        self.special = [token["content"] for token in json.loads(definition)["added_tokens"] if token["special"]]
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        apart = [word for word in words if any(token in word for token in self.special)]
+        for word in apart:
+            self.known[word] = np.array(self.plain.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        words = [word for word in words if word not in self.known] if apart else words
+        between = self.special[0]
+        code = self.joined.encode_batch_fast([between.join([*words, ""])], add_special_tokens=False)[0]
+        ids = np.array(code.ids, "<u4")
+        ends = np.flatnonzero(ids == self.joined.token_to_id(between))
+        data = ids.tobytes()
+        starts = [0, *(4 * ends + 4).tolist()]
+        self.known.update(zip(words, map(data.__getitem__, map(slice, starts, (4 * ends).tolist()))))
+
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
@@ -65,8 +80,7 @@ class WordEncoder:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
             new = list(words)
-        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(code.ids, "<u4").tobytes() for code in codes)))
+        self._learn(new)
         for found in split:
             yield b"".join(map(self.known.__getitem__, found))
         for word in new:

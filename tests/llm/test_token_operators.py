@@ -71,7 +71,8 @@ def test_best_fit_never_overfills_and_opens_a_bin_only_when_none_has_room(sizes)
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(WHITE_SPACE_SAMPLES)), max_size=40))
+@given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(WHITE_SPACE_SAMPLES)), max_size=40)
+    | st.lists(st.sampled_from(["<|endoftext|>", "<|startoftext|>", " ", "a", "\n", "Word."])).map("".join))
 def test_encoders_give_the_ids_of_the_tokenizers_library(text):
     folder = os.environ["TOKENIZER_DIR"]
     for name, encode in (
