@@ -110,8 +110,11 @@ def _ranks_of(saved: DataFrame) -> DataFrame:
     return saved.where(F.col("rank").isNotNull()).select("id", "rank")
 
 
-def _start(spark: SparkSession, run: RankRun, sources: DataFrame) -> tuple[int, DataFrame]:
-    done = run.completed_rounds(spark)
+def _start(
+    spark: SparkSession, run: RankRun, sources: DataFrame, rounds: int
+) -> tuple[int, DataFrame]:
+    """The newest saved round that is not past ``rounds``, or the starting ranks."""
+    done = {n: path for n, path in run.completed_rounds(spark).items() if n <= rounds}
     if done:
         n = max(done)
         return n, _ranks_of(spark.read.parquet(done[n]))
@@ -141,7 +144,7 @@ def pagerank(
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
-    n, ranks = _start(spark, run, sources)
+    n, ranks = _start(spark, run, sources, rounds)
     if n >= rounds:
         return ranks
     shares = share_table(links, rows_per_task)
@@ -179,7 +182,7 @@ def pagerank_until_converged(
     spark = links.sparkSession
     run = RankRun(run_folder)
     shares = share_table(links, rows_per_task)
-    n, ranks = _start(spark, run, sources)
+    n, ranks = _start(spark, run, sources, max_rounds)
     while n < max_rounds:
         step = min(save_every, max_rounds - n)
         before = ranks
@@ -204,10 +207,16 @@ def pagerank_until_converged(
 
 
 def top_ranked(ranks: DataFrame, n: int = 20) -> DataFrame:
-    """``position``, ``id``, ``rank`` of the ``n`` highest ranks, ties by id."""
+    """``position``, ``id``, ``rank`` of the ``n`` highest ranks, ties by id.
+
+    Ranks that agree in 12 significant digits are ties: sums taken in another
+    order differ in the last ones.
+    """
     from pyspark.sql import Window
 
-    order = [F.col("rank").desc(), F.col("id").asc()]
+    power = F.floor(F.log10("rank"))
+    digits = F.round(F.col("rank") * F.pow(F.lit(10.0), 11 - power))
+    order = [(digits * F.pow(F.lit(10.0), power)).desc(), F.col("id").asc()]
     top = ranks.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "id", "rank"

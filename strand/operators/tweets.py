@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strand.functions.times import parse_created_at, utc_day
-from strand.operators.approx import distinct_estimate
 from strand.sinks.keyed import latest_per_key
 
 
@@ -90,9 +89,12 @@ def reply_links(docs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_users_per_day(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: an estimate of the distinct authors (HyperLogLog++)."""
+def distinct_users_per_day(docs: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per UTC day: an estimate of the distinct authors from a sketch of ``2**log_buckets`` buckets.
+
+    Days with few authors are exact but for hash collisions.
+    """
     t = with_times(docs).where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
     return t.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
-        distinct_estimate("user_id", rsd).cast("bigint").alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("bigint").alias("users")
     )

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strand.session import new_folder
+from strand.session import is_folder, new_folder, table_path
 from strand.streaming import jobs as sj
 
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's files: its own folder if it is stored as one, else the single file."""
+    if is_folder(spark, table_path(data_dir, name)):
+        return sj.stream_files(spark, table_path(data_dir, name))
     return sj.stream_files(spark, data_dir, f"{name}.parquet")
 
 

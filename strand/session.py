@@ -71,6 +71,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its success marker exists)."""
     jvm, p, fs = _fs(spark, path)
@@ -115,6 +120,10 @@ def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int,
     return found
 
 
+#: Raised whenever a stored run's results change, so that runs of older code are not resumed.
+RUN_VERSION = 2
+
+
 def input_fingerprint(df: DataFrame, *params: object) -> str:
     """A short key for the files behind ``df`` (path, size, modification time) and ``params``.
 
@@ -124,7 +133,7 @@ def input_fingerprint(df: DataFrame, *params: object) -> str:
     import hashlib
 
     spark = df.sparkSession
-    parts = []
+    parts = [f"version {RUN_VERSION}"]
     for f in sorted(df.inputFiles()):
         _, p, fs = _fs(spark, f)
         st = fs.getFileStatus(p)

@@ -12,6 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 
+#: Columns that tell input lines apart; parsers carry along those that the input has.
+IDENTITY = ("line_id", "file_name", "source_file", "line_no")
+
+
+def identity(lines: DataFrame) -> list[str]:
+    """The identity columns of ``lines``; plain text files may have none."""
+    return [name for name in IDENTITY if name in lines.columns]
+
+
 @dataclass(frozen=True)
 class Parsed:
     """Good rows and quarantined rows of one parse."""

@@ -17,11 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strand.functions.numbers import signed_int32
-from strand.sources import Parsed
-
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted cell.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+from strand.sources import Parsed, identity
 
 
 def strip_bom(text: Column) -> Column:
@@ -30,27 +26,35 @@ def strip_bom(text: Column) -> Column:
 
 def _unquote(cell: Column) -> Column:
     """A cell wrapped in double quotes loses them, and ``""`` becomes ``"``."""
+    size = F.length(cell)
+    inner = F.substring(cell, F.lit(2), size - 2)
     return F.when(
-        cell.rlike(r'(?s)\A".*"\z'),
-        F.replace(F.regexp_replace(cell, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"')),
+        (size > 1) & cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))
     ).otherwise(cell)
 
 
 def csv_cells(text: Column) -> Column:
-    """Array of the unquoted cells of one CSV record."""
-    return F.transform(F.split(text, _UNQUOTED_COMMA, -1), _unquote)
+    """Array of the unquoted cells of one CSV record.
+
+    Between double quotes, every second piece lies inside them.  In the others
+    commas become newlines, which a line cannot hold, and those part the cells.
+    """
+    pieces = F.transform(
+        F.split(text, '"', -1), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)
+    )
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), _unquote)
 
 
 def csv_scan(lines: DataFrame, text: str = "value") -> Parsed:
-    """Good lines as ``line_id, file_name, cells array<int>, width``.
+    """Good lines as ``cells array<int>, width`` after the identity columns of ``lines``.
 
-    Rejects are ``line_id, file_name, reason, cell, raw`` with reason
+    Rejects are ``reason, cell, raw`` after them, with reason
     ``empty`` (nothing left after the byte-order mark) or ``bad_cell``, and
     ``cell`` the 1-based index of the first bad cell.
     """
-    body = strip_bom(F.col(text))
+    body, own = strip_bom(F.col(text)), identity(lines)
     staged = lines.select(
-        "line_id", "file_name", F.col(text).alias("raw"), body.alias("body")
+        *own, F.col(text).alias("raw"), body.alias("body")
     ).withColumn("ints", F.transform(csv_cells(F.col("body")), signed_int32))
     first_bad = F.array_position(F.transform("ints", lambda x: x.isNull()), True).cast("int")
     staged = staged.withColumn(
@@ -58,9 +62,9 @@ def csv_scan(lines: DataFrame, text: str = "value") -> Parsed:
         F.when(F.col("body") == "", F.lit("empty")).when(first_bad > 0, F.lit("bad_cell")),
     ).withColumn("cell", F.when(F.col("reason") == "bad_cell", first_bad))
     good = staged.where(F.col("reason").isNull()).select(
-        "line_id", "file_name", F.col("ints").alias("cells"), F.size("ints").cast("int").alias("width")
+        *own, F.col("ints").alias("cells"), F.size("ints").cast("int").alias("width")
     )
     rejects = staged.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "reason", "cell", "raw"
+        *own, "reason", "cell", "raw"
     )
     return Parsed(good=good, rejects=rejects)

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from strand.functions.numbers import unsigned_bigint
 from strand.functions.tokens import tokens
-from strand.sources import Parsed
+from strand.sources import Parsed, identity
 
 
 def edge_list_parse(lines: DataFrame, text: str = "value") -> Parsed:
     """Good lines as ``line_id, src, dst, weight``; the rest as ``line_id, raw, reason``."""
-    toks = tokens(F.col(text))
-    staged = lines.select("line_id", F.col(text).alias("raw"), toks.alias("t")).select(
-        "line_id",
+    toks, own = tokens(F.col(text)), identity(lines)
+    staged = lines.select(*own, F.col(text).alias("raw"), toks.alias("t")).select(
+        *own,
         "raw",
         F.size("t").alias("n"),
         unsigned_bigint(F.get("t", 0)).alias("src"),
@@ -43,10 +43,10 @@ def edge_list_parse(lines: DataFrame, text: str = "value") -> Parsed:
     )
     tagged = staged.withColumn("reason", reason)
     good = tagged.where(F.col("reason").isNull()).select(
-        "line_id",
+        *own,
         "src",
         "dst",
         F.when(n == 3, F.col("w")).otherwise(F.lit(1).cast("bigint")).alias("weight"),
     )
-    rejects = tagged.where(F.col("reason").isNotNull()).select("line_id", "raw", "reason")
+    rejects = tagged.where(F.col("reason").isNotNull()).select(*own, "raw", "reason")
     return Parsed(good=good, rejects=rejects)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strand.sources import Parsed
+from strand.sources import Parsed, identity
 
 _S, _L, _B = T.StringType(), T.LongType(), T.BooleanType()
 _ARR = T.ArrayType(T.StringType())
@@ -46,36 +46,28 @@ STATUS_FIELDS = [
 ]
 
 STATUS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in STATUS_FIELDS])
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(STATUS_SCHEMA.fields + [T.StructField(_CORRUPT, _S)])
 
 
-def parse_status(text: F.Column) -> F.Column:
-    """Struct of a status message's fields plus the corrupt-record marker."""
-    return F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+def json_scan(lines: DataFrame, text: str = "value", schema: T.StructType = STATUS_SCHEMA) -> Parsed:
+    """Documents as the fields of ``schema`` after the identity columns; rejects with a reason.
 
-
-def json_scan(lines: DataFrame, text: str = "value") -> Parsed:
-    """Documents as ``line_id`` plus the status fields; rejects with a reason.
-
-    ``from_json`` stops after the first complete value, so a line must also
-    begin with ``{`` and end with ``}`` (ignoring outer white space).
+    A document is a line that holds one complete JSON object and nothing else.
+    A field whose value has another type than ``schema`` says is null.  As
+    ``from_json`` stops after the first complete value, the line is parsed as a
+    member that another one follows, which it must leave readable, and as the
+    only element of an array.
     """
-    v = F.col(text)
-    staged = lines.select("line_id", v.alias("raw"), parse_status(v).alias("doc"))
-    trimmed = F.trim(F.col("raw"))
-    reason = (
-        F.when(trimmed == "", F.lit("empty"))
-        .when(
-            F.col("doc").isNull()
-            | F.col(f"doc.{_CORRUPT}").isNotNull()
-            | ~(trimmed.startswith("{") & trimmed.endswith("}")),
-            F.lit("malformed"),
-        )
+    v, own = F.col(text), identity(lines)
+    around = T.StructType([T.StructField("doc", schema), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"doc":'), v, F.lit(',"end":1}')), around)
+    alone = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
+    whole = v.rlike(r"\A[ \t\r\n]*\{") & alone & (F.col("parsed.end") == 1)
+    tagged = lines.select(*own, v.alias(text), v.alias("raw"), parsed.alias("parsed")).withColumn(
+        "reason",
+        F.when(F.trim("raw") == "", F.lit("empty")).when(~F.coalesce(whole, F.lit(False)), F.lit("malformed")),
     )
-    tagged = staged.withColumn("reason", reason)
     good = tagged.where(F.col("reason").isNull()).select(
-        "line_id", *[F.col(f"doc.{f.name}").alias(f.name) for f in STATUS_SCHEMA.fields]
+        *own, *[F.col("parsed.doc")[f.name].alias(f.name) for f in schema.fields]
     )
-    rejects = tagged.where(F.col("reason").isNotNull()).select("line_id", "raw", "reason")
+    rejects = tagged.where(F.col("reason").isNotNull()).select(*own, "raw", "reason")
     return Parsed(good=good, rejects=rejects)
