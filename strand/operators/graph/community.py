@@ -23,9 +23,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores reach M**2; beyond this M they no longer fit a signed 64-bit integer.
-BIGINT_SAFE_M = 3_037_000_499
-
 
 @dataclass(frozen=True)
 class Graph:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.operators.graph.skew import SALT, hot_keys, replicate_rows, salt_rows
-from strand.session import complete_folders, cut_lineage, write_once
+from strand.session import complete_folders, cut_lineage, partitioned_by, write_once
 
 
 def link_shares(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -56,13 +56,12 @@ class ShareTable:
 
 
 def share_table(links: DataFrame, rows_per_task: int = 1_000_000) -> ShareTable:
-    shares = link_shares(links).select("src", "dst", "share")
+    shares = cut_lineage(link_shares(links).select("src", "dst", "share"))
     hot = hot_keys(shares, "src", rows_per_task).persist()
     if hot.isEmpty():
         hot.unpersist()
-        return ShareTable(shares=cut_lineage(shares.repartition("src")), hot=None)
-    salted = salt_rows(shares, "src", "dst", hot).repartition("src", SALT)
-    return ShareTable(shares=cut_lineage(salted), hot=hot)
+        return ShareTable(shares=partitioned_by(shares, "src"), hot=None)
+    return ShareTable(shares=partitioned_by(salt_rows(shares, "src", "dst", hot), "src", SALT), hot=hot)
 
 
 def rank_contributions(shares: DataFrame | ShareTable, ranks: DataFrame) -> DataFrame:

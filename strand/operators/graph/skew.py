@@ -7,9 +7,8 @@ therefore given ``ceil(rows / rows_per_task)`` buckets: its rows are dealt
 to buckets by a hash of another column, and the other side of the join is
 copied once per bucket for that key only.  Ordinary keys use bucket 0.
 
-The table of hot keys is broadcast.  Its size is bounded by construction:
-no more than ``total_rows / rows_per_task`` keys can each hold more than
-``rows_per_task`` rows.
+The table of hot keys has at most ``total_rows / rows_per_task`` rows.  Spark
+broadcasts it where its measured size allows.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
 
 def salt_rows(df: DataFrame, key: str, spread: str, hot: DataFrame) -> DataFrame:
     """``df`` plus ``_salt``: a bucket of its key, chosen by a hash of ``spread``."""
-    joined = df.join(F.broadcast(hot), key, "left")
+    joined = df.join(hot, key, "left")
     salt = F.when(
         F.col("buckets").isNull(), F.lit(0)
     ).otherwise(F.pmod(F.xxhash64(F.col(spread)), F.col("buckets")).cast("int"))
@@ -39,6 +38,6 @@ def salt_rows(df: DataFrame, key: str, spread: str, hot: DataFrame) -> DataFrame
 
 def replicate_rows(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """``df`` plus ``_salt``, one copy per bucket for hot keys and bucket 0 otherwise."""
-    joined = df.join(F.broadcast(hot), key, "left")
+    joined = df.join(hot, key, "left")
     n = F.coalesce(F.col("buckets"), F.lit(1))
     return joined.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1))).drop("buckets")

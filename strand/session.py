@@ -38,9 +38,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The rows are cached for the single pass that computes them and written
     as checkpoint files, so a lost executor re-reads the files instead of
     replaying the loop that produced them.  The plan of the result is a scan
-    of those files, so iterative loops keep a constant plan size.  The
-    output partitioning of ``df`` is kept, so a following join on the same
-    key does not shuffle again.
+    of those files, so iterative loops keep a constant plan size.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -50,6 +48,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Checkpoint ``df`` hash-partitioned on ``keys``, so that joins on them leave it in place.
+
+    Adaptive execution may change a plan's partitioning while it runs, so a
+    checkpoint made under it does not tell later plans how its rows are dealt.
+    It is switched off while this one checkpoint is made.  Pass a table that is
+    already stored, as nothing else should run without it.
+    """
+    spark, name = df.sparkSession, "spark.sql.adaptive.enabled"
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        return df.repartition(*keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set(name, before)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -121,7 +137,7 @@ def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int,
 
 
 #: Raised whenever a stored run's results change, so that runs of older code are not resumed.
-RUN_VERSION = 2
+RUN_VERSION = 3
 
 
 def input_fingerprint(df: DataFrame, *params: object) -> str:

@@ -108,16 +108,54 @@ def test_hot_keys_give_the_same_results(spark, scratch_dir):
     assert a.moves == b.moves
 
 
-def test_packed_choice_matches_pair_order(spark):
-    """The packed (score, label) maximum picks the same candidate as the pair order."""
+def test_equal_scores_go_to_the_larger_label(spark):
     big = 2**63 - 1
     rows = [(1, 0, 1, 1), (1, 5, 3, 1), (1, 5, big, 1), (1, -7, 2, 1),
             (2, -10, 2, 2), (2, -3, 4, 2), (2, -3, big - 1, 2), (3, 0, 3, 3), (3, 0, 9, 3),
             (4, -9, 4, 4), (4, -2, 1, 4), (4, -1, big, 4)]
     scores = spark.createDataFrame(rows, "id bigint, score bigint, c bigint, own bigint").selectExpr(
-        "id", "score", "c", "own", "0L AS w_in", "0L AS c_tot", "0L AS internal_weight", "0L AS node_weight", "1L AS k"
+        "id", "CAST(score AS DECIMAL(38,0)) AS score", "c", "own",
+        "0L AS w_in", "0L AS c_tot", "0L AS internal_weight", "0L AS node_weight", "1L AS k",
     )
     got = {r.id: r.community for r in lv.move(scores, toward_smaller=False).collect()}
     assert got == {1: big, 2: 2, 3: 3, 4: 4}
-    exact = scores.withColumn("score", scores.score.cast("decimal(38,0)"))
-    assert {r.id: r.community for r in lv.move(exact, toward_smaller=False).collect()} == got
+
+
+def _ring_graph(spark, weight):
+    """A hub with 40 neighbours in a ring, all edges of one weight."""
+    pairs = [(1, i) for i in range(2, 42)] + [(i, i + 1) for i in range(2, 41)]
+    edges = spark.createDataFrame([(a, b, weight) for a, b in pairs], "src bigint, dst bigint, weight bigint")
+    g = cm.build_graph(edges)
+    return cm.Graph(vertices=g.vertices.select("id", "internal_weight", "node_weight"), edges=g.edges)
+
+
+def test_loop_tables_stay_in_place_without_broadcasts(spark, scratch_dir):
+    """Rounds move messages and vertex state, never the edge table, and only hash-aggregate."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        g = _ring_graph(spark, 1)
+        part = cm.singleton_partition(g.vertices)
+        edges = lv.message_edges(g.edges, g.vertices)
+        step = _plan(lv.move(lv.candidate_scores(edges, part, 158), True))
+        links = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "src string, dst string")
+        shares = pr.share_table(links)
+        ranks = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "id string, rank double")
+        spread = _plan(pr.rank_contributions(shares, ranks))
+    finally:
+        spark.conf.set(name, before)
+    assert "SortAggregate" not in step and "SortMergeJoin" in step
+    # between the join and the stored table there is no exchange
+    in_place = r"SortMergeJoin \[{0}#.*\n.*Sort \[{0}#.*\n.*Filter .*\n.*(InMemoryTableScan|Scan ExistingRDD)"
+    assert re.search(in_place.format("nbr"), step)
+    assert re.search(in_place.format("src"), spread)
+
+
+def test_heavy_graphs_get_the_same_labels(spark, scratch_dir):
+    """The total weight changes neither the labels nor the moves."""
+    light = lv.louvain_level(_ring_graph(spark, 1), scratch_dir + "/light")
+    heavy = lv.louvain_level(_ring_graph(spark, 10**9), scratch_dir + "/heavy")
+    columns = ["id", "community"]
+    assert sorted(light.partition.select(*columns).collect()) == sorted(heavy.partition.select(*columns).collect())
+    assert light.moves == heavy.moves
