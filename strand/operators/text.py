@@ -115,3 +115,24 @@ def line_metrics_per_file(facts: DataFrame) -> DataFrame:
         F.sum("chars").cast("bigint").alias("chars"),
         F.max("chars").cast("int").alias("max_chars"),
     )
+
+
+def file_keywords(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that best set each file apart: ``rank``, ``word``, ``count``, ``files``, ``score``.
+
+    Takes stored ``counts`` (``source_file, word, count``), which are read three times.
+    A word scores its count times the logarithm of how rare files with it are;
+    words that every file has are left out.  Scores that agree in ten
+    significant digits are ties and go to the smaller word.  Each task keeps
+    its own best ``n`` of a file before the shuffle, so a file of any size is fine.
+    """
+    all_files = counts.select("source_file").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < all_files)
+    score = F.col("count") * F.log(F.lit(float(all_files)) / F.col("files"))
+    scored = counts.join(spread, "word").withColumn("score", score)
+    power = F.floor(F.log10("score"))
+    digits = F.round(F.col("score") * F.pow(F.lit(10.0), 9 - power))
+    tied = digits * F.pow(F.lit(10.0), power)
+    best = Window.partitionBy("source_file").orderBy(tied.desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select("source_file", "rank", "word", "count", "files", "score")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strand.functions.times import parse_created_at, utc_day
+from strand.session import saved
 from strand.sinks.keyed import latest_per_key
 
 
@@ -98,3 +99,42 @@ def distinct_users_per_day(docs: DataFrame, log_buckets: int = 14) -> DataFrame:
     return t.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("bigint").alias("users")
     )
+
+
+def reply_threads(messages: DataFrame) -> DataFrame:
+    """The thread of every message: ``id``, ``root_id``, ``depth``, ``thread_messages``.
+
+    Takes ``messages (id, parent)`` with one row per id.  A parent that is not
+    among the ids counts as none.  In every round each message that has not
+    reached its root jumps to where its ancestor points, which doubles the way
+    it has gone; so the rounds grow with the logarithm of the deepest thread.
+    When a round reaches no further root, only circles of replies are left, and
+    those have no rows.
+    """
+    known = messages.select(F.col("id").alias("up"))
+    first = messages.select("id", F.col("parent").alias("up")).join(known.withColumn("known", F.lit(True)), "up", "left")
+    at_root = F.col("known").isNull()
+    state = first.select(
+        "id",
+        F.when(at_root, F.col("id")).otherwise(F.col("up")).alias("up"),
+        F.when(at_root, 0).otherwise(1).cast("bigint").alias("depth"),
+        at_root.alias("at_root"),
+    )
+    before = None
+    while True:
+        state = saved(state, "reply-threads")
+        open_ = state.where(~F.col("at_root"))
+        left = open_.count()
+        if left in (0, before):
+            break
+        before = left
+        above = state.select(
+            F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("at_root").alias("ends")
+        )
+        moved = open_.join(above, "up").select(
+            "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("at_root")
+        )
+        state = state.where("at_root").unionByName(moved)
+    found = state.where("at_root").select("id", F.col("up").alias("root_id"), F.col("depth").cast("int").alias("depth"))
+    sizes = found.groupBy("root_id").agg(F.count(F.lit(1)).alias("thread_messages"))
+    return found.join(sizes, "root_id").select("id", "root_id", "depth", "thread_messages")

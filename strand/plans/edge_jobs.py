@@ -302,6 +302,11 @@ def louvain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lv.final_membership(spark, louvain_run(spark, data_dir))
 
 
+def louvain_every_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-level communities: each vertex's community at every level of the run."""
+    return lv.level_memberships(spark, louvain_run(spark, data_dir))
+
+
 def louvain_level_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved per-level vertex tables of a multi-level run."""
     return lv.saved_vertices(spark, louvain_run(spark, data_dir))

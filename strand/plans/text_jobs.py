@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.operators import approx, text
-from strand.session import new_folder, read_table
+from strand.session import new_folder, read_table, saved
 from strand.sinks.text import parse_pair_lines, read_lines, write_lines, write_pairs
 from strand.sources.text import distinct_lines, text_scan
 
@@ -178,3 +178,20 @@ def approx_line_length_quantiles_job(spark: SparkSession, data_dir: str) -> Data
     """Approximate median, 90th and 99th percentile of line length per file."""
     lengths = distinct_lines(_raw(spark, data_dir).select("line_id", "source_file", F.char_length("value").alias("chars")), "source_file", "chars")
     return approx.line_length_quantiles(lengths)
+
+
+def file_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each source file apart from all the others."""
+    counts = text.word_count_per_file(_lines(spark, data_dir, "source_file", "value"))
+    return text.file_keywords(saved(counts, "file-word-counts"), n=10)
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNTS_PER_FILE_SQL}),
+s AS (SELECT source_file, word, count, count(*) OVER (PARTITION BY word) AS files,
+             (SELECT count(DISTINCT source_file) FROM c) AS n FROM c),
+r AS (SELECT *, count * ln(n / files) AS score FROM s WHERE files < n)
+SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY printf('%.9e', score)::DOUBLE DESC, word)::INTEGER AS rank,
+       word, count, files, score
+FROM r QUALIFY rank <= 10
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from strand.operators import tweets as tw
 from strand.operators.graph import pagerank as pr
-from strand.session import new_folder, read_table
+from strand.operators.json_fields import json_field_profile
+from strand.session import new_folder, read_table, saved
 from strand.sinks.keyed import KeyedTable
 from strand.sources import Parsed
 from strand.sources.json import json_scan
@@ -173,3 +174,27 @@ WITH {TWEET_CTES}
 SELECT CAST(created_at AS DATE) AS day, count(DISTINCT user_id)::BIGINT AS users
 FROM d WHERE user_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1
 """
+
+
+def reply_threads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations: each message's first message, its depth below it and the thread's size."""
+    known = docs(spark, data_dir).where(F.col("id").isNotNull())
+    newest = known.groupBy("id").agg(F.max_by("inReplyToStatusId", "line_id").alias("parent"))
+    return tw.reply_threads(saved(newest.select("id", F.nullif("parent", F.lit(-1)).alias("parent")), "reply-parents"))
+
+
+REPLY_THREADS_SQL = f"""
+WITH RECURSIVE {TWEET_CTES},
+p AS (SELECT l.id, r.id AS parent FROM latest l LEFT JOIN latest r ON r.id = l.inReplyToStatusId AND r.id <> -1),
+t(id, root_id, depth) AS (
+    SELECT id, id, 0 FROM p WHERE parent IS NULL
+    UNION ALL
+    SELECT p.id, t.root_id, t.depth + 1 FROM p JOIN t ON p.parent = t.id
+)
+SELECT id, root_id, depth, count(*) OVER (PARTITION BY root_id) AS thread_messages FROM t
+"""
+
+
+def json_field_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path of the status lines, the kinds of value it holds and in how many documents."""
+    return json_field_profile(read_table(spark, data_dir, "tweet_lines"))

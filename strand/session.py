@@ -32,6 +32,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/strand/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the work folder and read it back."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder.
 

@@ -103,6 +103,8 @@ def test_multi_level_run_and_resume(spark, scratch_dir):
     assert level1 == {4: (20, 3), 14: (20, 3), 24: (20, 3), 7: (12, 3), 17: (12, 3), 27: (12, 3)}
     members = {r["id"]: (r["community"], r["level"]) for r in lv.final_membership(spark, run).collect()}
     assert members[3] == (4, 1) and members[29] == (27, 1) and len(members) == 27
+    every = {(r["level"], r["id"]): r["community"] for r in lv.level_memberships(spark, run).collect()}
+    assert every == {(level, v): c for level in (0, 1) for v, (c, _) in members.items()}
     again = lv.louvain(g, folder)
     assert sorted(tuple(r) for r in lv.q_history(spark, again).collect()) == hist
 
