@@ -28,9 +28,25 @@ MAIL_NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrst
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
 SOCIAL_SECURITY = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+#: Countries by the length of their account numbers without spaces: those in the ISO 13616
+#: registry and those that use such numbers without being in it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What follows the country code and check digits, by country.
+IBAN_RESTS = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length, countries in IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
+
 #: The order of kinds that start at the same place.
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 #: The kinds that patterns and checksums settle alone; the others need ``LEAST_SCORE``.
@@ -80,6 +96,21 @@ def _mail_spans(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _account_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost non-overlapping bank account numbers with right check digits.
+
+    The country fixes where a number ends, as words and amounts in capitals may
+    follow it.  A proposal that fails uses up no text.
+    """
+    done = 0
+    for head in IBAN_HEAD.finditer(text):
+        if head.start() >= done and (rest := IBAN_RESTS.get(head[1])):
+            match = rest.match(text, head.end())
+            if match and passes_mod97(head[0] + match[0]):
+                done = match.end()
+                yield head.start(), done
+
+
 def _is_address(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
@@ -96,9 +127,7 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for match in PHONE.finditer(text) if "+" in text else ():
         if 10 <= len(digits_of(match[0])) <= 15:
             yield "phone", *match.span()
-    for match in IBAN.finditer(text):
-        if passes_mod97(match[0]):
-            yield "iban", *match.span()
+    yield from (("iban", *span) for span in _account_spans(text))
     for match in SOCIAL_SECURITY.finditer(text):
         yield "ssn", *match.span()
 

@@ -98,6 +98,23 @@ def test_checksums_and_context_decide_added_kinds():
     assert personal_spans("part 123-45-6789 of the series") == []
 
 
+@pytest.mark.parametrize("number", ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+@pytest.mark.parametrize(
+    "around", ["{}", "{} BIC WESTGB2L", "{} GBP", "{} 250", "{} 1 A", "ID12 {}", "GB12 {} EUR 40", "ID12 AB34 {} DE", "{} {}"]
+)
+def test_account_numbers_end_where_their_country_says(number, around):
+    # Sample account numbers, in sentences made up for the test.
+    text = "Account " + around.format(number, number)
+    found = [text[s.start : s.end] for s in personal_spans(text) if s.kind == "iban"]
+    assert found == [number] * around.count("{}")
+
+
+def test_account_numbers_of_wrong_length_are_none():
+    # Made up for the test: the check digits are right, the lengths are not.
+    for number in ("GB49WEST123456987654321", "DE5137040044053201300"):
+        assert [s for s in personal_spans("Account " + number) if s.kind == "iban"] == []
+
+
 def test_long_runs_take_linear_time():
     text = "a" * 300_000 + "@" + "1" * 300_000 + " " + "+1" * 100_000
     assert isinstance(personal_spans(text), list)
