@@ -10,16 +10,22 @@ so each bucket can sort its windows and settle them alone.
 Each task first settles the windows of its own documents the same way.  Only a
 window's first document goes on, so a passage in very many documents reaches
 its bucket once from each group of documents and not once from each document.
+
+Three words that are very frequent amid differing words would gather all their
+windows in one bucket.  A sample of the text shows such phrases beforehand, and
+they make no minimisers.  Windows of nothing else are dealt by their own hash.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +35,13 @@ from strand.session import read_table
 MINIMISER_WORDS = 3
 #: Bytes of text whose windows are settled at a time, and the aim for a bucket's packed strings.
 BYTES_AT_ONCE, BUCKET_BYTES = 4_000_000, 8_000_000
+#: Bytes of text that are sampled in one piece, and bytes that stand for a full bucket in the sample.
+STRETCH, SAMPLED_BYTES = 4_096, 32_000
 #: Odd multipliers of the hashes, from the digits of pi.
 WORD_FACTOR, WINDOW_FACTOR, MIX_FACTOR = 0x243F6A8885A308D3, 0x13198A2E03707345, 0xA4093822299F31D1
 LAST = (1 << 63) - 1
+HIGHEST = np.iinfo(np.uint64).max
+NO_PHRASES = np.empty(0, np.uint64)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -55,35 +65,47 @@ class Windows(NamedTuple):
     minimisers: np.ndarray
 
 
-def windows_of(texts: list[bytes], size: int) -> Windows:
-    """The windows of ``size`` words in ``texts``, none of which is empty."""
+def _hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the texts, and where each word starts, where it ends and its hash."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     ends = np.flatnonzero((data == 32) | (data == 10))
     starts = np.append(0, ends[:-1] + 1)
     lengths = ends - starts
-    text = np.append(0, np.cumsum(data[ends[:-1]] == 10))
-
     place = np.arange(len(data), dtype=np.int32)
     place -= np.repeat(starts.astype(np.int32), lengths + 1)
     terms = _powers(WORD_FACTOR, int(lengths.max()) + 1)[place]
     del place
     terms *= data + np.uint16(1)
     terms[ends] = 0
-    words = _mixed(np.add.reduceat(terms, starts))
-    del terms
+    return data, starts, ends, _mixed(np.add.reduceat(terms, starts))
+
+
+def _phrases(words: np.ndarray) -> np.ndarray:
+    """Joint hashes of the words that can make a minimiser, by their first word."""
+    count = max(len(words) - MINIMISER_WORDS + 1, 0)
+    factors = _powers(WINDOW_FACTOR, MINIMISER_WORDS)
+    return _mixed(sum(words[k : k + count] * factors[k] for k in range(MINIMISER_WORDS)))
+
 
+def windows_of(texts: list[bytes], size: int, frequent: np.ndarray = NO_PHRASES) -> Windows:
+    """The windows of ``size`` words in ``texts``, none of which is empty; ``frequent`` phrases make no minimisers."""
+    data, starts, ends, words = _hashed_words(texts)
+    text = np.append(0, np.cumsum(data[ends[:-1]] == 10))
     count = max(len(words) - size + 1, 0)
     first = np.flatnonzero(text[:count] == text[size - 1 :][:count])
     factors = _powers(WINDOW_FACTOR, size + 1)[1:]
     hashes = np.zeros(count, np.uint64)
     for k in range(size):
         hashes += words[k : k + count] * factors[k]
-    groups = len(words) - MINIMISER_WORDS + 1
-    parts = _mixed(sum(words[k : k + max(groups, 0)] * factors[-1 - k] for k in range(MINIMISER_WORDS)))
-    lowest = np.full(count, np.iinfo(np.uint64).max, np.uint64)
+    hashes = _mixed(hashes)
+    parts = _phrases(words)
+    if len(frequent):
+        parts[np.isin(parts, frequent)] = HIGHEST
+    lowest = np.full(count, HIGHEST, np.uint64)
     for k in range(size - MINIMISER_WORDS + 1):
         np.minimum(lowest, parts[k : k + count], out=lowest)
-    return Windows(data, first, starts, ends, text[first], _mixed(hashes[first]), lowest[first])
+    np.copyto(lowest, hashes, where=lowest == HIGHEST)
+    return Windows(data, first, starts, ends, text[first], hashes[first], lowest[first])
 
 
 def _same_words(windows: Windows, size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -164,12 +186,47 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[byt
     return keys, tags, np.frombuffer(data, "<i4", n, 8 + 12 * n), data[8 + 16 * n :].split(b"\n")
 
 
-def _send_windows(size: int, buckets: int):
+def _sample_phrases(size: int, every: int):
+    """A function for mapInArrow: phrases in one of ``every`` stretches of text, and the bytes their windows span."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ahead = STRETCH * random.Random(TaskContext.get().partitionId()).randrange(every)
+        for batch in batches:
+            taken = []
+            for text in batch.column(0):
+                data = text.as_buffer() if text.is_valid else b""
+                while ahead < len(data):
+                    if words := bytes(data[ahead : ahead + STRETCH]).split():
+                        taken.append(b" ".join(words))
+                    ahead += STRETCH * every
+                ahead -= len(data)
+            if taken:
+                _, starts, ends, words = _hashed_words(taken)
+                phrases = _phrases(words)
+                at = np.arange(len(phrases))
+                span = ends[np.minimum(at + size, len(ends)) - 1] - starts[np.maximum(at + MINIMISER_WORDS - size, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(span)], ["phrase", "span"])
+
+    return run
+
+
+def frequent_phrases(docs: DataFrame, size: int, bucket_bytes: int) -> np.ndarray:
+    """Hashes of phrases whose windows would fill a bucket alone, as a sample of the text has it.
+
+    The sample only decides how windows are dealt out, not which of them are compared.
+    """
+    every = max(bucket_bytes // SAMPLED_BYTES, 1)
+    sample = docs.select("text").mapInArrow(_sample_phrases(size, every), "phrase bigint, span bigint")
+    spans = sample.groupBy("phrase").agg(F.sum("span").alias("span")).where(F.col("span") * every >= bucket_bytes)
+    return np.array([row.phrase for row in spans.collect()], np.int64).view(np.uint64)
+
+
+def _send_windows(size: int, buckets: int, frequent: np.ndarray):
     """A function for mapInArrow: settle each group of documents, then pack the first windows by bucket."""
 
     def settled(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
         keys, tags = (np.array(column, np.int64) for column in list(zip(*rows))[:2])
-        windows = windows_of([text for *_, text in rows], size)
+        windows = windows_of([text for *_, text in rows], size, frequent)
         if not len(windows.first):
             return
         text_start = np.flatnonzero(np.append(True, windows.data[windows.ends[:-1]] == 10))
@@ -256,11 +313,17 @@ def _keyed(docs: DataFrame) -> list[Column]:
     ]
 
 
-def repeated_ranges(docs: DataFrame, size: int = 13) -> DataFrame:
-    """Ranges of words, ``(key, tag, start, stop)``, that windows repeated from smaller ids cover."""
+def dealt_windows(docs: DataFrame, size: int, bucket_bytes: int) -> DataFrame:
+    """Windows packed for their buckets, and the ranges that are settled already."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = min(max(3 * text_bytes // BUCKET_BYTES, 1), (1 << 31) - 1)
-    sent = docs.select(*_keyed(docs), "text").mapInArrow(_send_windows(size, buckets), _ROW)
+    buckets = min(max(3 * text_bytes // bucket_bytes, 1), (1 << 31) - 1)
+    frequent = frequent_phrases(docs, size, bucket_bytes) if buckets > 1 else NO_PHRASES
+    return docs.select(*_keyed(docs), "text").mapInArrow(_send_windows(size, buckets, frequent), _ROW)
+
+
+def repeated_ranges(docs: DataFrame, size: int = 13, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Ranges of words, ``(key, tag, start, stop)``, that windows repeated from smaller ids cover."""
+    sent = dealt_windows(docs, size, bucket_bytes)
     dealt = sent.repartition("bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(_settle_buckets(size), _ROW).select("key", "tag", "start", "stop")
 

@@ -22,7 +22,7 @@ from strand.llm.near_copies import (
     links_in_groups,
     near_fingerprints,
 )
-from strand.llm.repeated_passages import remove_repeated_passages
+from strand.llm.repeated_passages import _unpack, dealt_windows, remove_repeated_passages, repeated_ranges, windows_of
 
 from .conftest import pairs
 
@@ -169,3 +169,29 @@ def test_repeated_passages(documents):
                 gone.update(range(i, i + 13))
         wanted[doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)] += 1
     assert Counter(map(tuple, remove_repeated_passages(documents).collect())) == wanted
+
+
+def test_windows_around_a_frequent_phrase_spread_over_buckets(spark):
+    rng = random.Random(6)
+    phrases = [f"at the {noun}" for noun in ("end", "time", "top", "door", "sea", "inn", "gate", "well", "mill", "fair")]
+    # The phrase of the lowest hash is the likeliest minimiser.
+    phrase = min(phrases, key=lambda p: windows_of([p.encode()], 3).minimisers[0])
+
+    def around(n: int) -> str:
+        before, after = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for _ in range(2))
+        return f"{before} {phrase} {after}"
+
+    passages = [around(9) for _ in range(40)]
+    texts = [f"{i} {rng.choice(passages)} {around(12)}" for i in range(4_000)]
+    texts += [" ".join([phrase] * 9)] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).cache()
+
+    held = Counter()
+    for row in dealt_windows(docs, 13, 40_000).where("packed is not null").collect():
+        held[row.bucket] += sum(map(len, _unpack(row.packed)[3]))
+    assert len(held) > 50 and max(held.values()) < 3 * 40_000
+
+    def covered(ranges):
+        return {(r.key, r.tag, at) for r in ranges.collect() for at in range(r.start, r.stop)}
+
+    assert covered(repeated_ranges(docs, 13, 40_000)) == covered(repeated_ranges(docs, 13)) != set()
