@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strand.functions.jsontext import compact_json
 from strand.session import new_folder, table_path
-from strand.sinks.csv import quote_all_record, write_quoted_csv
+from strand.sinks.csv import quote_all_record, read_csv_records, write_quoted_csv
 from strand.sinks.json import write_json_lines
 from strand.sinks.text import read_lines
 
@@ -128,10 +128,18 @@ SCALAR_UDF_SQL = "SELECT person_id, CAST(age AS BIGINT) + 2 AS twoyearspasses FR
 
 
 def csv_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records written as fully quoted, headerless CSV; each record's text."""
-    recs = people(spark, data_dir)
-    write_quoted_csv(recs, ["name", "age"], new_folder(spark, "people-csv"))
-    return recs.select("person_id", quote_all_record("name", "age").alias("line"))
+    """Records written as fully quoted, headerless CSV; each record's text as read back from there.
+
+    The files hold no ``person_id``, so people find their lines by the text.
+    ``line`` is null where the files do not have it once for each such record.
+    """
+    recs, folder = people(spark, data_dir), new_folder(spark, "people-csv")
+    write_quoted_csv(recs, ["name", "age"], folder)
+    wanted = recs.select("person_id", quote_all_record("name", "age").alias("text"))
+    copies = wanted.groupBy("text").agg(F.count("*").alias("copies"))
+    written = read_csv_records(spark, folder, fields=2).groupBy("line").agg(F.count("*").alias("found"))
+    whole = written.join(copies, (F.col("line") == F.col("text")) & (F.col("found") == F.col("copies"))).select("line")
+    return wanted.join(whole, F.col("text") == F.col("line"), "left").select("person_id", "line")
 
 
 QUOTED_CSV_SQL = """

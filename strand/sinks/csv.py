@@ -10,7 +10,7 @@ quotes, so the folder still parses as CSV with ``multiLine``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,15 @@ def quote_all_record(*cols: str) -> Column:
 def write_quoted_csv(df: DataFrame, cols: list[str], path: str) -> None:
     """Write a headerless, fully quoted CSV folder; fails if ``path`` exists."""
     df.select(quote_all_record(*cols).alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, fields: int) -> DataFrame:
+    """The records of a written CSV folder as column ``line``: their text as it stands there, without terminators.
+
+    A record may hold newlines inside its quotes, so the CSV reader finds its
+    end.  That reader keeps the text of records whose fields are too few, so
+    one more field is declared than the ``fields`` that each record has.
+    """
+    schema = ", ".join(f"field_{i} string" for i in range(fields + 1)) + ", line string"
+    records = spark.read.csv(path, schema=schema, columnNameOfCorruptRecord="line", multiLine=True, escape='"', lineSep="\n")
+    return records.where(F.col(f"field_{fields}").isNull()).select("line")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from strand.plans import csv_jobs as cj
 from strand.plans import kv_jobs as kj
 from strand.plans import people_jobs as pj
+from strand.sinks.csv import quote_all_record
 from strand.sources.csv import csv_scan
 from tests.oracle import assert_same_rows
 
@@ -36,6 +38,21 @@ def test_record_job_matches_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
+def test_csv_lines_are_those_in_the_files(spark, scratch_dir, monkeypatch):
+    # made-up people; the writer loses one of two equal records and the quotes of another
+    rows = [(1, "Ann", 3), (2, "Ann", 3), (3, 'x\r\n"y"\n', None), (4, "", 5), (5, None, 5), (6, "Bo", 7), (7, None, None)]
+    spark.createDataFrame(rows, pj.PERSON_SCHEMA).write.parquet(scratch_dir + "/people.parquet")
+    whole = {1: '"Ann","3"', 2: '"Ann","3"', 3: '"x\r\n""y""\n",', 4: '"","5"', 5: ',"5"', 6: '"Bo","7"', 7: ","}
+    assert dict(map(tuple, pj.csv_sink_job(spark, scratch_dir).collect())) == whole
+
+    def faulty(df, cols, path):
+        line = F.when(F.col("person_id") == 6, "Bo,7").otherwise(quote_all_record(*cols))
+        df.where("person_id <> 2").select(line.alias("value")).write.text(path)
+
+    monkeypatch.setattr(pj, "write_quoted_csv", faulty)
+    assert dict(map(tuple, pj.csv_sink_job(spark, scratch_dir).collect())) == whole | {1: None, 2: None, 6: None}
+
+
 def test_sql_select_limit_in_order(spark, odd_dir):
     assert_same_rows(pj.sql_select_limit_job(spark, odd_dir), odd_dir, pj.SQL_SELECT_LIMIT_SQL, ordered=True)
 
