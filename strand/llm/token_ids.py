@@ -9,17 +9,23 @@ from __future__ import annotations
 
 import functools
 import json
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 #: How byte-level vocabularies split a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a worker process remembers, and the longest of them.
-KEPT_WORDS, KEPT_LENGTH = 600_000, 64
-#: Characters of text split into words at a time.
+#: What word vocabularies encode apart, for lower-case ASCII texts and for all others.
+ASCII_PARTS = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^ \t-\ra-z0-9]+")
+PARTS = regex.compile(r"\p{L}+|\p{N}|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^\p{White_Space}\p{L}\p{N}]+")
+#: Parts that a worker process remembers, and the longest of them.
+KEPT_PARTS, KEPT_LENGTH = 600_000, 64
+#: Characters of text split at a time.
 CHARS_AT_ONCE = 1_000_000
 
 
@@ -47,45 +53,47 @@ def byte_level_encoder(definition: str) -> tiktoken.Encoding:
 
 
 class WordEncoder:
-    """An encoder for tokenizers that drop white space and have a special token.
+    """An encoder for tokenizers that lower-case, drop white space and part letters, digits and other characters.
 
-    Such a tokenizer gives a word the same ids wherever it stands, so the words
-    a worker process has met before are looked up instead of encoded again.
-    New ones are encoded together, parted by the special token.
+    Such a tokenizer gives a part the same ids wherever it stands, so the parts
+    that a worker process has met before are looked up instead of encoded again.
+    New ones are encoded together; the token that ends each is marked as such.
     """
 
     def __init__(self, definition: str):
-        self.plain, self.joined = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.plain = Tokenizer.from_str(definition)
         self.plain.encode_special_tokens = True
-        self.special = [token["content"] for token in json.loads(definition)["added_tokens"] if token["special"]]
+        model = json.loads(definition)["model"]
+        self.is_last = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self.is_last[[i for token, i in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        apart = [word for word in words if any(token in word for token in self.special)]
-        for word in apart:
-            self.known[word] = np.array(self.plain.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        words = [word for word in words if word not in self.known] if apart else words
-        between = self.special[0]
-        code = self.joined.encode_batch_fast([between.join([*words, ""])], add_special_tokens=False)[0]
-        ids = np.array(code.ids, "<u4")
-        ends = np.flatnonzero(ids == self.joined.token_to_id(between))
-        data = ids.tobytes()
-        starts = [0, *(4 * ends + 4).tolist()]
-        self.known.update(zip(words, map(data.__getitem__, map(slice, starts, (4 * ends).tolist()))))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, parts: list[str]) -> None:
+        ids = self._ids(" ".join(parts))
+        ends = (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+        self.known.update(zip(parts, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)), strict=True))
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        new = list(words - self.known.keys())
-        if len(self.known) + len(new) > KEPT_WORDS:
+        split = []
+        for text in texts:
+            if text.isascii():
+                split.append(ASCII_PARTS.findall(text.lower()))
+            else:  # where characters have yet to be composed, a part's end is not certain
+                split.append(PARTS.findall(text) if unicodedata.is_normalized("NFC", text) else None)
+        parts = set().union(*filter(None, split))
+        new = list(parts - self.known.keys())
+        if len(self.known) + len(new) > KEPT_PARTS:
             self.known.clear()
-            new = list(words)
+            new = list(parts)
         self._learn(new)
-        for found in split:
-            yield b"".join(map(self.known.__getitem__, found))
-        for word in new:
-            if len(word) > KEPT_LENGTH:
-                del self.known[word]
+        for text, found in zip(texts, split):
+            yield self._ids(text).tobytes() if found is None else b"".join(map(self.known.__getitem__, found))
+        for part in new:
+            if len(part) > KEPT_LENGTH:
+                del self.known[part]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of every text in order; a null text has none."""
