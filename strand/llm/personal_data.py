@@ -30,6 +30,8 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
 SOCIAL_SECURITY = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+#: Keys and tokens of random letters and digits; also ids and checksums, so nearby words decide.
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 #: Countries by the length of their account numbers without spaces: those in the ISO 13616
 #: registry and those that use such numbers without being in it.
@@ -48,12 +50,12 @@ IBAN_RESTS = {
 }
 
 #: The order of kinds that start at the same place.
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
 #: The kinds that patterns and checksums settle alone; the others need ``LEAST_SCORE``.
 SETTLED = frozenset(KINDS[:4])
 LEAST_SCORE = 0.5
 #: Score of a confirmed span before its context is read.
-BASE_SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3}
+BASE_SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3, "secret": 0.3}
 #: Words that make a kind likelier when they stand near a span.
 CONTEXT = {
     "email": ("mail", "contact", "write"),
@@ -62,6 +64,7 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile", "fax"),
     "iban": ("iban", "account", "bank", "transfer"),
     "ssn": ("ssn", "social", "security"),
+    "secret": ("token", "secret", "password", "passwd", "key", "apikey", "credential", "credentials", "bearer"),
 }
 CONTEXT_CHARACTERS, CONTEXT_BONUS = 40, 0.3
 
@@ -115,6 +118,11 @@ def _is_address(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
 
+def _looks_random(text: str) -> bool:
+    """Whether letters and digits alternate often enough that words, numbers and dates are ruled out."""
+    return len(set(text)) >= 10 and len(re.findall("[0-9]+", text)) >= 3 and any(c.isalpha() for c in text)
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of every span that its pattern and its validator accept."""
     yield from (("email", *span) for span in _mail_spans(text))
@@ -130,6 +138,9 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("iban", *span) for span in _account_spans(text))
     for match in SOCIAL_SECURITY.finditer(text):
         yield "ssn", *match.span()
+    for match in SECRET.finditer(text):
+        if _looks_random(match[0]):
+            yield "secret", *match.span()
 
 
 def personal_spans(text: str | None) -> list[Span]:

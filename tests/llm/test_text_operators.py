@@ -84,7 +84,7 @@ def plain_spans(text: str) -> list[tuple]:
 @settings(max_examples=400, deadline=None)
 @given(st.text("a.@-_1239+ ()é", max_size=40) | st.from_regex(r"\A(\+?[0-9a@.() -]{1,9}){1,5}\Z"))
 def test_settled_kinds_match_their_plain_patterns(text):
-    assert [s[:3] for s in personal_spans(text) if s.kind not in ("iban", "ssn")] == plain_spans(text)
+    assert [s[:3] for s in personal_spans(text) if s.kind not in ("iban", "ssn", "secret")] == plain_spans(text)
 
 
 def test_checksums_and_context_decide_added_kinds():
@@ -122,7 +122,7 @@ def test_long_runs_take_linear_time():
 
 def test_personal_data_of_every_row(documents):
     def settled(spans):
-        return tuple(span[:3] for span in spans if span[0] not in ("iban", "ssn"))
+        return tuple(span[:3] for span in spans if span[0] not in ("iban", "ssn", "secret"))
 
     got = Counter((r.doc_id, settled(map(tuple, r.spans))) for r in find_personal_data(documents).collect())
     assert got == Counter((doc_id, tuple(plain_spans(text or ""))) for doc_id, text in pairs(documents))
@@ -230,3 +230,17 @@ def test_mixing_odd_rows(documents):
     assert all(tuple(row)[:-1] in whole for row in rows)
     assert bool(rows) == bool(whole)
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(documents, flatten=0.0, size=3.0, copy="turn").collect()))
+
+
+def test_numbered_copies_keep_a_column_of_the_same_name(documents):
+    mixed = mix_sources(documents.withColumnRenamed("row", "repetition"), flatten=0.0, copy="repetition")
+    assert mixed.columns == [*documents.withColumnRenamed("row", "repetition").columns, "repetition_"]
+    assert all(row.repetition_ >= 1 for row in mixed.collect())
+
+
+def test_words_nearby_tell_secrets_from_other_codes():
+    # made-up codes
+    code = "3f9a07bc21de8845aa0b91c2d7e6f50318c4b2a9"
+    assert [span[:3] for span in personal_spans(f'x token = "{code}" y')] == [("secret", 11, 51)]
+    assert not personal_spans(f"commit {code} was merged")
+    assert not personal_spans("the key is an-ordinary-long-name-of-words, or 2026-01-02-03-04-05-06-07")

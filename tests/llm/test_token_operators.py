@@ -76,13 +76,19 @@ def test_best_fit_never_overfills_and_opens_a_bin_only_when_none_has_room(sizes)
 def test_encoders_give_the_ids_of_the_tokenizers_library(text):
     folder = os.environ["TOKENIZER_DIR"]
     for name, encode in (
-        ("byte_bpe_50k.json", lambda d: byte_level_encoder(d).encode_ordinary(text)),
+        ("byte_bpe_50k.json", lambda d: byte_level_encoder(d).encode(text).tolist()),
         ("word_bpe_49k.json", lambda d: np.frombuffer(next(word_encoder(d).encode([text])), "<u4").tolist()),
     ):
         path = os.path.join(folder, name)
         assert encode(read_definition(path)) == plain_ids(path, [text])[0]
 
 
+def test_two_million_spaces_are_encoded(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    assert byte_level_encoder(read_definition(path)).encode(text).tolist() == plain_ids(path, [text])[0]
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=50), st.integers(1, 20))
 def test_planes_round_trip_and_open_at_any_block(ids, block):
