@@ -81,7 +81,7 @@ def _pack_pieces(definition: str, end_id: int, capacity: int, slack: int, schema
         next_bin, held, pieces = TaskContext.get().partitionId() << 33, 0, []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encoder.encode(text.as_py() or "").tobytes() + end
                 for number, (start, size) in enumerate(cut(len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + size)]
                     pieces.append((doc_id, number, start, size, zlib.crc32(part), part))

@@ -41,15 +41,36 @@ def _bytes_of_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@functools.lru_cache(maxsize=2)
-def byte_level_encoder(definition: str) -> tiktoken.Encoding:
+class ByteLevelEncoder:
     """An encoder for a byte-level BPE definition whose ids follow the order of its merges.
 
     It gives the ids of the definition's own library at several times the speed.
+    That library takes over where the fast one's pattern search gives up, as on
+    a million spaces in a row.
     """
-    symbols = _bytes_of_symbols()
-    ranks = {bytes(symbols[c] for c in token): i for token, i in json.loads(definition)["model"]["vocab"].items()}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, definition: str):
+        symbols, self.definition = _bytes_of_symbols(), definition
+        ranks = {bytes(symbols[c] for c in token): i for token, i in json.loads(definition)["model"]["vocab"].items()}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @functools.cached_property
+    def plain(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        except ValueError:
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4")
+
+
+@functools.lru_cache(maxsize=2)
+def byte_level_encoder(definition: str) -> ByteLevelEncoder:
+    """One encoder per worker process and definition."""
+    return ByteLevelEncoder(definition)
 
 
 class WordEncoder:
