@@ -64,9 +64,11 @@ def mix_sources(
     to ``flatten``: 1 leaves the mixture as it is, 0 makes all sources equal.
     The result has about ``size`` times as many rows as ``docs``.  Null is a
     source of its own.  All columns are kept, and ``copy`` names a further
-    column that numbers a document's repetitions from 1.  Rows that repeat id
-    and text are repeated equally often.
+    column that numbers a document's repetitions from 1; where ``docs`` has one of
+    that name, underscores follow it.  Rows that repeat id and text are repeated
+    equally often.
     """
+    copy = copy and free_name(docs, copy)
     source, steps, first, times = (free_name(docs, n) for n in ("mixed_source", "steps", "first_step", "repetition"))
     counts = stored(docs.groupBy(F.col("source").alias(source)).agg(F.count("*").alias("n")), "source-sizes")
     if weights is None:
