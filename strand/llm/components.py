@@ -17,6 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, until nothing changes; the number of rounds grows with the
     logarithm of the longest chain.  Rows with a null or with ``a = b`` link
     nothing.
+
+    The smallest neighbours are stored before they are joined.  Both sides of
+    that join are then plain shuffles, of which adaptive execution splits the
+    partition that holds a node with very many links.
     """
     a, b = F.greatest("a", "b"), F.least("a", "b")
     edges = links.dropna().where("a <> b").select(a.alias("a"), b.alias("b")).distinct()
@@ -28,8 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.withColumnsRenamed({"a": "node", "b": "component"})
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest-neighbours")
         edges = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+        edges = stored(edges, "component-links")
+        lowest = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
         down = edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = lowest.withColumnRenamed("low", "b").unionByName(down).distinct()
