@@ -243,7 +243,8 @@ def _single_windows(size: int):
 def repeated_byte_ranges(docs: DataFrame, size: int, keep_first: bool, stretches_at_once: int = STRETCHES_AT_ONCE) -> DataFrame:
     """Ranges of bytes, ``(key, tag, start, stop)``, that repeated windows of ``docs (key, tag, text)`` cover."""
     found = stored(docs.mapInArrow(_find_stretches(size), _STRETCH), "stretches")
-    often = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # stored, so that the join's sides are plain shuffles, of which adaptive execution splits a very frequent gram
+    often = stored(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-grams")
     again = stored(found.join(often, "gram"), "stretches-of-repeated-grams")
     place, end = F.struct("key", "tag", "at"), F.col("at") + F.col("windows") + (size - 1)
     different = stored(
@@ -256,7 +257,7 @@ def repeated_byte_ranges(docs: DataFrame, size: int, keep_first: bool, stretches
     copies = copies.where(place > F.col("first")) if keep_first else copies
     whole = copies.select("key", "tag", F.col("at").alias("start"), end.alias("stop"))
 
-    crowds = different.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowds = stored(different.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "contested-grams")
     contested = different.join(crowds.select("gram", (F.col("n") > stretches_at_once).alias("crowded")), "gram")
     wanted = contested.select("gram", "crowded", "windows", "first.*").groupBy("key", "tag").agg(
         F.collect_list(F.struct("gram", "crowded", "at", end.alias("stop"))).alias("wanted")  # of one document
