@@ -37,6 +37,8 @@ MINIMISER_WORDS = 3
 BYTES_AT_ONCE, BUCKET_BYTES = 4_000_000, 8_000_000
 #: Bytes of text that are sampled in one piece, and bytes that stand for a full bucket in the sample.
 STRETCH, SAMPLED_BYTES = 4_096, 32_000
+#: Most phrases that make no minimisers.  Any other holds less than this share of all text.
+MOST_PHRASES = 500_000
 #: Odd multipliers of the hashes, from the digits of pi.
 WORD_FACTOR, WINDOW_FACTOR, MIX_FACTOR = 0x243F6A8885A308D3, 0x13198A2E03707345, 0xA4093822299F31D1
 LAST = (1 << 63) - 1
@@ -214,10 +216,12 @@ def frequent_phrases(docs: DataFrame, size: int, bucket_bytes: int) -> np.ndarra
     """Hashes of phrases whose windows would fill a bucket alone, as a sample of the text has it.
 
     The sample only decides how windows are dealt out, not which of them are compared.
+    The list goes to every task, so it holds the ``MOST_PHRASES`` most frequent at most.
     """
     every = max(bucket_bytes // SAMPLED_BYTES, 1)
     sample = docs.select("text").mapInArrow(_sample_phrases(size, every), "phrase bigint, span bigint")
     spans = sample.groupBy("phrase").agg(F.sum("span").alias("span")).where(F.col("span") * every >= bucket_bytes)
+    spans = spans.orderBy(F.col("span").desc(), "phrase").limit(MOST_PHRASES)
     return np.array([row.phrase for row in spans.collect()], np.int64).view(np.uint64)
 
 
