@@ -15,6 +15,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from strand.llm.boosting import fit_boosted_trees
 from strand.llm.chunk_fingerprints import chunk_weights, containment, fingerprint_documents, gear, gear_hashes
@@ -233,8 +234,9 @@ def test_mixing_odd_rows(documents):
 
 
 def test_numbered_copies_keep_a_column_of_the_same_name(documents):
-    mixed = mix_sources(documents.withColumnRenamed("row", "repetition"), flatten=0.0, copy="repetition")
-    assert mixed.columns == [*documents.withColumnRenamed("row", "repetition").columns, "repetition_"]
+    named = documents.withColumn("repetition", F.lit("own"))
+    mixed = mix_sources(named, flatten=0.0, copy="repetition")
+    assert mixed.columns == [*named.columns, "repetition_"]
     assert all(row.repetition_ >= 1 for row in mixed.collect())
 
 
