@@ -23,6 +23,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strand.session import saved
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -106,9 +108,13 @@ def min_neighbor_partition(vertices: DataFrame) -> DataFrame:
     )
 
 
-def total_weight(vertices: DataFrame) -> DataFrame:
-    """One row, ``m``: the sum of ``k``; 0 for an empty graph."""
-    return vertices.agg(F.coalesce(F.sum(k_col()), F.lit(0)).cast("bigint").alias("m"))
+def total_weight(edges: DataFrame) -> DataFrame:
+    """One row, ``m``: twice the weight of all edge lines, loops included; 0 for none.
+
+    Every line adds its weight at both ends, so this is the sum of ``k`` over all
+    vertices without a table of them.
+    """
+    return edges.agg((2 * F.coalesce(F.sum("weight"), F.lit(0))).cast("bigint").alias("m"))
 
 
 def two_way(edges: DataFrame) -> DataFrame:
@@ -183,13 +189,19 @@ def community_sizes(graph: Graph, membership: DataFrame) -> DataFrame:
     )
 
 
+def community_pairs(edges: DataFrame, part: DataFrame) -> DataFrame:
+    """``src <= dst`` and ``weight``: what all edges between two communities weigh, or those inside one."""
+    labels = part.select("id", "community")
+    a = labels.select(F.col("id").alias("src"), F.col("community").alias("a"))
+    b = labels.select(F.col("id").alias("dst"), F.col("community").alias("b"))
+    return edges.join(a, "src").join(b, "dst").groupBy(
+        F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
+    ).agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
 def inter_community_edges(edges: DataFrame, part: DataFrame) -> DataFrame:
     """Edges between different communities as merged community pairs."""
-    t = triplets(edges, part).where(F.col("src_community") != F.col("dst_community"))
-    return t.groupBy(
-        F.least("src_community", "dst_community").alias("src"),
-        F.greatest("src_community", "dst_community").alias("dst"),
-    ).agg(F.sum("weight").cast("bigint").alias("weight"))
+    return community_pairs(edges, part).where("src <> dst")
 
 
 def compress(edges: DataFrame, part: DataFrame) -> Graph:
@@ -197,17 +209,18 @@ def compress(edges: DataFrame, part: DataFrame) -> Graph:
 
     The new vertex keeps the community's internal weight; its node weight is
     the weight of the merged edges to other communities, so ``k`` of the
-    new vertex is the community's ``sigma_tot`` and ``M`` is unchanged.
+    new vertex is the community's ``sigma_tot`` and ``M`` is unchanged.  Edges
+    meet the partition once: their sums by community pair are saved and give both.
     """
-    new_edges = inter_community_edges(edges, part)
-    inner = community_internal_weight(edges, part).select(
-        F.col("community").alias("id"), "internal_weight"
-    )
-    ends = two_way(new_edges).groupBy("id").agg(F.sum("weight").cast("bigint").alias("node_weight"))
-    vertices = inner.join(ends, "id", "left").select(
-        "id", "internal_weight", F.coalesce(F.col("node_weight"), F.lit(0)).cast("bigint").alias("node_weight")
+    pairs = saved(community_pairs(edges, part), "community-pairs")
+    crossing, none = pairs.where("src <> dst"), F.lit(0).cast("bigint")
+    weights = part.select(F.col("community").alias("id"), "internal_weight", none.alias("node_weight"))
+    inside = pairs.where("src = dst").select(F.col("src").alias("id"), (2 * F.col("weight")).alias("internal_weight"), none.alias("node_weight"))
+    outside = two_way(crossing).select("id", none.alias("internal_weight"), F.col("weight").alias("node_weight"))
+    vertices = weights.unionByName(inside).unionByName(outside).groupBy("id").agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in ("internal_weight", "node_weight")]
     )
-    return Graph(vertices=vertices, edges=new_edges)
+    return Graph(vertices=vertices, edges=crossing)
 
 
 @dataclass(frozen=True)

@@ -11,15 +11,13 @@ from strand.sources import Parsed
 from strand.sources.csv import csv_scan
 
 
-def parse_csv(spark: SparkSession, data_dir: str) -> Parsed:
-    return csv_scan(read_table(spark, data_dir, "csv_lines"))
+def parse_csv(spark: SparkSession, data_dir: str, store: str | None = None) -> Parsed:
+    return csv_scan(read_table(spark, data_dir, "csv_lines"), store=store)
 
 
 def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good integer CSV lines as typed cells; rejects go to a quarantine folder."""
-    p = parse_csv(spark, data_dir)
-    p.rejects.write.parquet(new_folder(spark, "csv-rejects"))
-    return p.good
+    return parse_csv(spark, data_dir, store="csv-lines").good
 
 
 def csv_bad_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +35,9 @@ def increment(good: DataFrame) -> DataFrame:
 
 
 def csv_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add one to every cell; good lines are written as quoted CSV, rejects apart."""
-    p = parse_csv(spark, data_dir)
-    out = increment(p.good)
-    base = new_folder(spark, "csv-increment")
-    write_lines(out, "csv", base + "/good")
-    p.rejects.select("line_id", "reason").write.parquet(base + "/rejects")
+    """Add one to every cell; good lines are written as quoted CSV, rejects go to a quarantine folder."""
+    out = increment(parse_csv(spark, data_dir, store="csv-increment").good)
+    write_lines(out, "csv", new_folder(spark, "csv-increment-lines"))
     return out
 
 

@@ -17,8 +17,8 @@ from strand.sources import Parsed
 from strand.sources.edges import edge_list_parse
 
 
-def parse_edges(spark: SparkSession, data_dir: str) -> Parsed:
-    return edge_list_parse(read_table(spark, data_dir, "edge_lines"))
+def parse_edges(spark: SparkSession, data_dir: str, store: str | None = None) -> Parsed:
+    return edge_list_parse(read_table(spark, data_dir, "edge_lines"), store=store)
 
 
 def graph_of(spark: SparkSession, data_dir: str) -> cm.Graph:
@@ -93,9 +93,7 @@ def _with(body: str) -> str:
 
 def edge_list_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good edge lines as weighted edges; rejects go to a quarantine folder."""
-    p = parse_edges(spark, data_dir)
-    p.rejects.write.parquet(new_folder(spark, "edge-rejects"))
-    return p.good
+    return parse_edges(spark, data_dir, store="edge-lines").good
 
 
 GOOD_EDGE_LINES_SQL = _with("SELECT line_id, src, dst, weight FROM good")
@@ -157,7 +155,7 @@ LOUVAIN_INIT_SQL = _with("SELECT id, id AS community, internal_weight, node_weig
 
 def total_graph_weight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total weight M: twice the weight of all good lines."""
-    return cm.total_weight(graph_of(spark, data_dir).vertices)
+    return cm.total_weight(parse_edges(spark, data_dir).good)
 
 
 TOTAL_GRAPH_WEIGHT_SQL = _with("SELECT m FROM MM")
@@ -214,14 +212,14 @@ def neighbor_community_weights_job(spark: SparkSession, data_dir: str) -> DataFr
 NEIGHBOR_COMMUNITY_WEIGHTS_SQL = _with("SELECT id, community, weight FROM NCW")
 
 
-def _m(g: cm.Graph) -> int:
-    return int(cm.total_weight(g.vertices).first()["m"])
+def _m(spark: SparkSession, data_dir: str) -> int:
+    return int(cm.total_weight(parse_edges(spark, data_dir).good).first()["m"])
 
 
 def modularity_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact score of moving each vertex into each candidate community under P0."""
     g, part = p0(spark, data_dir)
-    return lv.modularity_gain(g.edges, part, _m(g))
+    return lv.modularity_gain(g.edges, part, _m(spark, data_dir))
 
 
 MODULARITY_GAIN_SQL = _with("SELECT id, community, score::DECIMAL(38,0) AS score FROM GAIN")
@@ -230,7 +228,7 @@ MODULARITY_GAIN_SQL = _with("SELECT id, community, score::DECIMAL(38,0) AS score
 def louvain_move_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One half-pass toward smaller labels from P0."""
     g, part = p0(spark, data_dir)
-    return lv.half_pass(g.edges, part, _m(g), toward_smaller=True).select("id", "community", "changed")
+    return lv.half_pass(g.edges, part, _m(spark, data_dir), toward_smaller=True).select("id", "community", "changed")
 
 
 LOUVAIN_MOVE_SQL = _with("SELECT id, community, changed FROM MOVED")
@@ -239,7 +237,7 @@ LOUVAIN_MOVE_SQL = _with("SELECT id, community, changed FROM MOVED")
 def moved_vertex_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vertices change community in one half-pass from P0."""
     g, part = p0(spark, data_dir)
-    moved = lv.half_pass(g.edges, part, _m(g), toward_smaller=True)
+    moved = lv.half_pass(g.edges, part, _m(spark, data_dir), toward_smaller=True)
     return moved.agg(F.count_if("changed").alias("moved"))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from strand.functions.numbers import signed_int32
 from strand.operators.graph.distances import landmark_distances
 from strand.operators.graph.triangles import vertex_clustering
-from strand.session import new_folder
 from strand.sources.adjacency import adjacency_parse
 from strand.sources.csv import csv_cells, strip_bom
 from strand.sources.edges import edge_list_parse
@@ -17,17 +16,14 @@ from strand.sources.text import read_text_files
 
 def triangle_clustering(spark: SparkSession, path: str) -> DataFrame:
     """Triangles and clustering of every vertex in edge-list files; bad lines go to a quarantine folder."""
-    parsed = edge_list_parse(read_text_files(spark, path))
-    parsed.rejects.write.parquet(new_folder(spark, "edge-file-rejects"))
-    return vertex_clustering(parsed.good)
+    return vertex_clustering(edge_list_parse(read_text_files(spark, path), store="edge-file-lines").good)
 
 
 def distances_to_landmarks(
     spark: SparkSession, path: str, landmarks: tuple[str, ...] = ("home", "search", "help")
 ) -> DataFrame:
     """Fewest clicks from every page in adjacency files to each landmark; bad lines go to a quarantine folder."""
-    parsed = adjacency_parse(read_text_files(spark, path))
-    parsed.rejects.write.parquet(new_folder(spark, "link-file-rejects"))
+    parsed = adjacency_parse(read_text_files(spark, path), store="link-file-lines")
     return landmark_distances(parsed.links, parsed.sources, landmarks)
 
 

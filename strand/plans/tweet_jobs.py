@@ -14,8 +14,8 @@ from strand.sources import Parsed
 from strand.sources.json import json_scan
 
 
-def parse_tweets(spark: SparkSession, data_dir: str) -> Parsed:
-    return json_scan(read_table(spark, data_dir, "tweet_lines"))
+def parse_tweets(spark: SparkSession, data_dir: str, store: str | None = None) -> Parsed:
+    return json_scan(read_table(spark, data_dir, "tweet_lines"), store=store)
 
 
 def docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,7 @@ latest AS (SELECT * FROM d WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTI
 
 def json_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status documents with the fixed schema; malformed lines are quarantined."""
-    p = parse_tweets(spark, data_dir)
-    p.rejects.write.parquet(new_folder(spark, "tweet-rejects"))
-    return p.good
+    return parse_tweets(spark, data_dir, store="status-lines").good
 
 
 def json_sql_select(spark: SparkSession, documents: DataFrame, global_view: bool = False) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strand.session import new_folder
 
 
 #: Columns that tell input lines apart; parsers carry along those that the input has.
@@ -27,3 +30,19 @@ class Parsed:
 
     good: DataFrame
     rejects: DataFrame
+
+
+def good_and_rejected(tagged: DataFrame, store: str | None) -> tuple[DataFrame, DataFrame]:
+    """Parsed lines without and with a ``reason`` to reject them.
+
+    With ``store``, a name, both are first written in one pass over the input,
+    each to a part of its own in a new work folder, and read from there.  The
+    part of the rejected lines stays as their quarantine.
+    """
+    if not store:
+        return tagged.where(F.col("reason").isNull()), tagged.where(F.col("reason").isNotNull())
+    spark, path = tagged.sparkSession, new_folder(tagged.sparkSession, store)
+    parted = tagged.withColumn("rejected", F.col("reason").isNotNull())
+    parted.write.partitionBy("rejected").parquet(path)
+    table = spark.read.schema(parted.schema).parquet(path)
+    return table.where("NOT rejected"), table.where("rejected")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strand.functions.numbers import signed_int32
-from strand.sources import Parsed, identity
+from strand.sources import Parsed, good_and_rejected, identity
 
 
 def strip_bom(text: Column) -> Column:
@@ -45,12 +45,13 @@ def csv_cells(text: Column) -> Column:
     return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), _unquote)
 
 
-def csv_scan(lines: DataFrame, text: str = "value") -> Parsed:
+def csv_scan(lines: DataFrame, text: str = "value", store: str | None = None) -> Parsed:
     """Good lines as ``cells array<int>, width`` after the identity columns of ``lines``.
 
     Rejects are ``reason, cell, raw`` after them, with reason
     ``empty`` (nothing left after the byte-order mark) or ``bad_cell``, and
-    ``cell`` the 1-based index of the first bad cell.
+    ``cell`` the 1-based index of the first bad cell.  ``store`` names a folder
+    that takes both from one pass over ``lines``.
     """
     body, own = strip_bom(F.col(text)), identity(lines)
     staged = lines.select(
@@ -61,10 +62,10 @@ def csv_scan(lines: DataFrame, text: str = "value") -> Parsed:
         "reason",
         F.when(F.col("body") == "", F.lit("empty")).when(first_bad > 0, F.lit("bad_cell")),
     ).withColumn("cell", F.when(F.col("reason") == "bad_cell", first_bad))
-    good = staged.where(F.col("reason").isNull()).select(
-        *own, F.col("ints").alias("cells"), F.size("ints").cast("int").alias("width")
+    bad = F.col("reason").isNotNull()
+    tagged = staged.select(
+        *own, "reason", "cell", F.when(bad, F.col("raw")).alias("raw"), F.when(~bad, F.col("ints")).alias("cells")
     )
-    rejects = staged.where(F.col("reason").isNotNull()).select(
-        *own, "reason", "cell", "raw"
-    )
-    return Parsed(good=good, rejects=rejects)
+    good, rejects = good_and_rejected(tagged, store)
+    width = F.size("cells").cast("int").alias("width")
+    return Parsed(good=good.select(*own, "cells", width), rejects=rejects.select(*own, "reason", "cell", "raw"))

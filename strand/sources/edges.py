@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from strand.functions.numbers import unsigned_bigint
 from strand.functions.tokens import tokens
-from strand.sources import Parsed, identity
+from strand.sources import Parsed, good_and_rejected, identity
 
 
-def edge_list_parse(lines: DataFrame, text: str = "value") -> Parsed:
-    """Good lines as ``line_id, src, dst, weight``; the rest as ``line_id, raw, reason``."""
+def edge_list_parse(lines: DataFrame, text: str = "value", store: str | None = None) -> Parsed:
+    """Good lines as ``line_id, src, dst, weight``; the rest as ``line_id, raw, reason``.
+
+    ``store`` names a folder that takes both from one pass over ``lines``.
+    """
     toks, own = tokens(F.col(text)), identity(lines)
     staged = lines.select(*own, F.col(text).alias("raw"), toks.alias("t")).select(
         *own,
@@ -41,12 +44,7 @@ def edge_list_parse(lines: DataFrame, text: str = "value") -> Parsed:
         )
         .when((n == 3) & (F.col("w") < 1), F.lit("bad_weight"))
     )
-    tagged = staged.withColumn("reason", reason)
-    good = tagged.where(F.col("reason").isNull()).select(
-        *own,
-        "src",
-        "dst",
-        F.when(n == 3, F.col("w")).otherwise(F.lit(1).cast("bigint")).alias("weight"),
-    )
-    rejects = tagged.where(F.col("reason").isNotNull()).select(*own, "raw", "reason")
-    return Parsed(good=good, rejects=rejects)
+    weight = F.when(n == 3, F.col("w")).otherwise(F.lit(1).cast("bigint")).alias("weight")
+    tagged = staged.select(*own, "src", "dst", weight, F.when(reason.isNotNull(), F.col("raw")).alias("raw"), reason.alias("reason"))
+    good, rejects = good_and_rejected(tagged, store)
+    return Parsed(good=good.select(*own, "src", "dst", "weight"), rejects=rejects.select(*own, "raw", "reason"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strand.sources import Parsed, identity
+from strand.sources import Parsed, good_and_rejected, identity
 
 _S, _L, _B = T.StringType(), T.LongType(), T.BooleanType()
 _ARR = T.ArrayType(T.StringType())
@@ -48,14 +48,17 @@ STATUS_FIELDS = [
 STATUS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in STATUS_FIELDS])
 
 
-def json_scan(lines: DataFrame, text: str = "value", schema: T.StructType = STATUS_SCHEMA) -> Parsed:
+def json_scan(
+    lines: DataFrame, text: str = "value", schema: T.StructType = STATUS_SCHEMA, store: str | None = None
+) -> Parsed:
     """Documents as the fields of ``schema`` after the identity columns; rejects with a reason.
 
     A document is a line that holds one complete JSON object and nothing else.
     A field whose value has another type than ``schema`` says is null.  As
     ``from_json`` stops after the first complete value, the line is parsed as a
     member that another one follows, which it must leave readable, and as the
-    only element of an array.
+    only element of an array.  ``store`` names a folder that takes documents and
+    rejects from one pass over ``lines``.
     """
     v, own = F.col(text), identity(lines)
     around = T.StructType([T.StructField("doc", schema), T.StructField("end", T.IntegerType())])
@@ -66,8 +69,8 @@ def json_scan(lines: DataFrame, text: str = "value", schema: T.StructType = STAT
         "reason",
         F.when(F.trim("raw") == "", F.lit("empty")).when(~F.coalesce(whole, F.lit(False)), F.lit("malformed")),
     )
-    good = tagged.where(F.col("reason").isNull()).select(
-        *own, *[F.col("parsed.doc")[f.name].alias(f.name) for f in schema.fields]
-    )
-    rejects = tagged.where(F.col("reason").isNotNull()).select(*own, "raw", "reason")
-    return Parsed(good=good, rejects=rejects)
+    bad = F.col("reason").isNotNull()
+    document = F.when(~bad, F.col("parsed.doc")).alias("document")
+    good, rejects = good_and_rejected(tagged.select(*own, document, F.when(bad, F.col("raw")).alias("raw"), "reason"), store)
+    fields = [F.col("document")[f.name].alias(f.name) for f in schema.fields]
+    return Parsed(good=good.select(*own, *fields), rejects=rejects.select(*own, "raw", "reason"))
