@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strand.operators.sessions import author_sessions
 from strand.session import is_folder, new_folder, table_path
 from strand.streaming import jobs as sj
 
@@ -67,6 +68,46 @@ def stream_messages_per_user_hour_job(spark: SparkSession, data_dir: str) -> Dat
     return sj.resolved(spark, t).select("user_id", "hour", "messages")
 
 
+def stream_author_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each author's messages that arrive within a day, with gaps of less than half an hour."""
+    path = sj.author_message_stream(_source(spark, data_dir, "status_feed"), sj.StreamFolders(new_folder(spark, "stream-authors")))
+    return author_sessions(spark.read.parquet(path), minutes=30)
+
+
+# DuckDB statement: complete documents of the feed with the fields the jobs use.
+FEED_SQL = """
+SELECT line_id, arrived_at, TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id,
+       TRY_CAST(json_extract_string(value, '$.user.id') AS BIGINT) AS user_id,
+       TRY_CAST(json_extract_string(value, '$.retweetCount') AS BIGINT) AS retweets,
+       try_strptime(json_extract_string(value, '$.createdAt') || ' +0000', '%b %-d, %Y %-I:%M:%S %p %z') AS created_at
+FROM status_feed WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+AUTHOR_SESSIONS_SQL = f"""
+WITH m AS (SELECT * FROM ({FEED_SQL}) WHERE id IS NOT NULL AND user_id IS NOT NULL
+           AND arrived_at <= created_at + INTERVAL 24 HOURS),
+g AS (SELECT *, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) < INTERVAL 30 MINUTES AS goes_on FROM m),
+s AS (SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY created_at) AS number FROM g)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(DISTINCT id)::BIGINT AS messages
+FROM s GROUP BY user_id, number
+"""
+
+
+def stream_resend_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries of one message at most a day apart, and the retweets gained between them."""
+    path = sj.redelivery_stream(_source(spark, data_dir, "status_feed"), sj.StreamFolders(new_folder(spark, "stream-resends")))
+    return sj.read_redeliveries(spark, path)
+
+
+RESEND_GROWTH_SQL = f"""
+WITH m AS (SELECT * FROM ({FEED_SQL}) WHERE id IS NOT NULL)
+SELECT a.id, a.line_id AS earlier_line_id, b.line_id AS later_line_id, a.arrived_at AS earlier_at, b.arrived_at AS later_at,
+       b.retweets - a.retweets AS retweets_gained
+FROM m a JOIN m b ON a.id = b.id AND (a.arrived_at, a.line_id) < (b.arrived_at, b.line_id)
+                 AND b.arrived_at <= a.arrived_at + INTERVAL 24 HOURS
+"""
+
+
 def _stored_status_sql() -> str:
     from strand.plans.tweet_jobs import TWEET_CTES
 

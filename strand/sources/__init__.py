@@ -16,7 +16,7 @@ from strand.session import new_folder
 
 
 #: Columns that tell input lines apart; parsers carry along those that the input has.
-IDENTITY = ("line_id", "file_name", "source_file", "line_no")
+IDENTITY = ("line_id", "file_name", "source_file", "line_no", "arrived_at")
 
 
 def identity(lines: DataFrame) -> list[str]:

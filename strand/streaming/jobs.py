@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strand.functions.times import parse_created_at
 from strand.operators.text import words
 from strand.operators.tweets import latest_status_rows
+from strand.session import complete_folders, write_once
 from strand.sinks.keyed import KeyedTable
 from strand.sources.edges import edge_list_parse
 from strand.sources.json import json_scan
 
 BATCH = "_batch"
 
+#: The fields of a delivered status message that the feed jobs read.
+FEED_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("createdAt", T.StringType()), T.StructField("retweetCount", T.LongType()),
+    T.StructField("user", T.StructType([T.StructField("id", T.LongType())])),
+])
+
 
 def stream_files(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None
@@ -168,6 +177,71 @@ def messages_per_user_hour_stream(
     return table
 
 
+def author_message_stream(lines: DataFrame, folders: StreamFolders, late_hours: int = 24, once: bool = True) -> str:
+    """``user_id``, ``created_at``, ``id`` of delivered messages to a file sink; malformed lines to another.
+
+    A message that arrives more than ``late_hours`` after its creation is left
+    out.  That is told from its own two times and not from what else has arrived,
+    so the order of arrival and the division into batches change nothing.
+    """
+    parsed = json_scan(lines, schema=FEED_SCHEMA)
+    created = parse_created_at(F.col("createdAt"))
+    messages = parsed.good.select("arrived_at", F.col("user.id").alias("user_id"), created.alias("created_at"), "id").dropna()
+    late = F.unix_micros("arrived_at") - F.unix_micros("created_at") > late_hours * 3_600_000_000
+    _append_files(parsed.rejects, folders.rejects, folders.checkpoint("rejects"), once)
+    _append_files(messages.where(~late).drop("arrived_at"), folders.table, folders.checkpoint(), once)
+    return folders.table
+
+
+def redelivery_stream(lines: DataFrame, folders: StreamFolders, within_hours: int = 24, once: bool = True) -> str:
+    """Pairs of deliveries of one message that arrive at most ``within_hours`` apart.
+
+    Every micro-batch is stored, joined to itself and to what earlier ones stored
+    around its own time, and its pairs are written; a batch that is repeated
+    after a stop finds its finished folders.  Nothing is forgotten by a watermark,
+    so batches may hold any lines in any order.
+    """
+    limit, root = within_hours * 3_600_000_000, folders.root
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fields = ["id", "line_id", "arrived_at", F.col("retweetCount").alias("retweets")]
+        good = json_scan(batch, schema=FEED_SCHEMA).good.where("id IS NOT NULL")
+        new = spark.read.parquet(write_once(good.select(*fields), f"{root}/deliveries/batch={batch_id}"))
+        first, last = new.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+        if first is None:
+            return
+        stored = complete_folders(spark, f"{root}/deliveries", "batch=")
+        before = [path for number, path in stored.items() if number < batch_id]
+        known = new.withColumn("new", F.lit(True))
+        if before:
+            near = F.col("arrived_at").between(first - timedelta(hours=within_hours), last + timedelta(hours=within_hours))
+            known = known.unionByName(spark.read.parquet(*before).where(near).withColumn("new", F.lit(False)))
+        a, b = known.alias("a"), known.alias("b")
+        earlier = F.struct("a.arrived_at", "a.line_id") < F.struct("b.arrived_at", "b.line_id")
+        close = F.unix_micros("b.arrived_at") - F.unix_micros("a.arrived_at") <= limit
+        pairs = a.join(b, (F.col("a.id") == F.col("b.id")) & earlier & close & (F.col("a.new") | F.col("b.new"))).select(
+            "a.id",
+            F.col("a.line_id").alias("earlier_line_id"),
+            F.col("b.line_id").alias("later_line_id"),
+            F.col("a.arrived_at").alias("earlier_at"),
+            F.col("b.arrived_at").alias("later_at"),
+            (F.col("b.retweets") - F.col("a.retweets")).alias("retweets_gained"),
+        )
+        write_once(pairs, f"{folders.table}/batch={batch_id}")
+
+    w = lines.writeStream.foreachBatch(match).option("checkpointLocation", folders.checkpoint())
+    _run((w.trigger(availableNow=True) if once else w).start())
+    return folders.table
+
+
+def read_redeliveries(spark: SparkSession, table: str) -> DataFrame:
+    """All pairs that a redelivery stream has written."""
+    columns = "id bigint, earlier_line_id bigint, later_line_id bigint, earlier_at timestamp, later_at timestamp, retweets_gained bigint"
+    found = list(complete_folders(spark, table, "batch=").values())
+    return spark.read.schema(columns).parquet(*found) if found else spark.createDataFrame([], columns)
+
+
 def resolved(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The keyed table's current rows without the batch column."""
     return table.read(spark).drop(BATCH)
