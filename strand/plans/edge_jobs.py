@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strand.operators.graph import community as cm
 from strand.operators.graph import louvain as lv
+from strand.operators.graph.cores import core_numbers
 from strand.session import input_fingerprint, new_folder, read_table, work_root, write_once
 from strand.sources import Parsed
 from strand.sources.edges import edge_list_parse
@@ -319,3 +320,8 @@ def community_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final communities of a multi-level run: members, total and internal weight."""
     run = louvain_run(spark, data_dir)
     return cm.community_sizes(graph_of(spark, data_dir), lv.final_membership(spark, run))
+
+
+def core_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct neighbours and core number of every vertex of the edge lines."""
+    return core_numbers(parse_edges(spark, data_dir).good)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.functions.jsontext import compact_json
+from strand.operators.names import similar_names
 from strand.session import new_folder, table_path
 from strand.sinks.csv import quote_all_record, read_csv_records, write_quoted_csv
 from strand.sinks.json import write_json_lines
@@ -147,3 +148,20 @@ SELECT person_id,
        coalesce('"' || replace(name, '"', '""') || '"', '') || ',' || coalesce('"' || CAST(age AS VARCHAR) || '"', '') AS line
 FROM people
 """
+
+
+def similar_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of names that differ by a single character, with the people who have them."""
+    return similar_names(people(spark, data_dir))
+
+
+SIMILAR_NAMES_SQL = """
+WITH n AS (SELECT name, count(*)::BIGINT AS people FROM people WHERE name IS NOT NULL GROUP BY name)
+SELECT a.name AS name_a, b.name AS name_b, a.people AS people_a, b.people AS people_b
+FROM n a JOIN n b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1
+WHERE list_sum(list_transform(range(1, greatest(length(a.name), length(b.name)) + 1), lambda i:
+    CASE WHEN length(a.name) = length(b.name)
+         THEN (substr(a.name, 1, i - 1) || substr(a.name, i + 1) = substr(b.name, 1, i - 1) || substr(b.name, i + 1))::INT
+         WHEN length(a.name) > length(b.name) THEN (substr(a.name, 1, i - 1) || substr(a.name, i + 1) = b.name)::INT
+         ELSE (substr(b.name, 1, i - 1) || substr(b.name, i + 1) = a.name)::INT END)) > 0
+"""
