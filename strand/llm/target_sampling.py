@@ -92,7 +92,7 @@ def _score(gains: list[int], longest: int, seed: int):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words, features = features_of(text.as_py(), longest)
-                new = set(features) - gain_of.keys()
+                new = set(features).difference(gain_of)
                 if len(gain_of) + len(new) > KEPT_FEATURES:
                     gain_of.clear()
                     new = set(features)
