@@ -105,7 +105,7 @@ class WordEncoder:
             else:  # where characters have yet to be composed, a part's end is not certain
                 split.append(PARTS.findall(text) if unicodedata.is_normalized("NFC", text) else None)
         parts = set().union(*filter(None, split))
-        new = list(parts - self.known.keys())
+        new = list(parts.difference(self.known))
         if len(self.known) + len(new) > KEPT_PARTS:
             self.known.clear()
             new = list(parts)
