@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from strand.functions.tokens import tokens
 from strand.operators import approx, text
+from strand.operators.phrases import build_phrase_index, find_phrases
 from strand.session import new_folder, read_table, saved
 from strand.sinks.text import parse_pair_lines, read_lines, write_lines, write_pairs
+from strand.sources.json import json_scan
 from strand.sources.text import distinct_lines, text_scan
 
 # DuckDB text shared by the statements below: one row per line id, and the
@@ -195,3 +199,11 @@ SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY printf(
        word, count, files, score
 FROM r QUALIFY rank <= 10
 """
+
+
+def phrase_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where the text of a delivered status message stands in the text lines, found through a saved index."""
+    index = build_phrase_index(text_scan(read_table(spark, data_dir, "text_lines")), new_folder(spark, "phrase-index"))
+    schema = StructType([StructField("text", StringType())])
+    messages = json_scan(read_table(spark, data_dir, "status_feed"), schema=schema).good.where("text IS NOT NULL")
+    return find_phrases(spark, index, messages.select(tokens("text").alias("words")))
