@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strand.session import read_table
 
@@ -178,6 +179,45 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return beside_next(docs.select("doc_id", "text")).mapInArrow(run, columns)
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str] = (), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Fingerprint every ``text`` of ``docs`` and measure how much of it other texts of the row contain.
+
+    Returns the columns ``keep``, then ``n_chars``, ``fingerprint`` and, for
+    each column name in ``others``, ``<name>_fingerprint`` and ``near_<name>``:
+    the share of the text, by length, that the other text has too.  Each row is
+    judged alone, so repeated rows give equal results.  A null text is empty; an
+    empty text has an empty fingerprint.  Columns not named are ignored.
+    """
+    texts, keep = ["text", *others], list(keep)
+    kept = docs.select(*keep).schema
+    made = [("n_chars", "long", pa.int64()), ("fingerprint", "string", pa.string())]
+    for name in others:
+        made += [(f"{name}_fingerprint", "string", pa.string()), (f"near_{name}", "double", pa.float64())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights_of = functools.lru_cache(maxsize=4)(chunk_weights)  # neighbouring rows often share a text
+        for batch in batches:
+            rows = []
+            for row in zip(*batch.columns[len(keep) :]):
+                text, *rest = (value.as_py() or "" for value in row)
+                own = weights_of(text)
+                found = [len(text), fingerprint_text(own)]
+                for other in map(weights_of, rest):
+                    found += [fingerprint_text(other), containment(own, other)]
+                rows.append(found)
+            if rows:
+                columns = [pa.array(column, type_) for column, (_, _, type_) in zip(zip(*rows), made)]
+                names = keep + [name for name, _, _ in made]
+                yield pa.RecordBatch.from_arrays(batch.columns[: len(keep)] + columns, names)
+
+    columns = StructType(list(kept.fields))
+    for name, type_, _ in made:
+        columns = columns.add(name, type_)
+    # Positions tell the columns apart, as a kept column may be named like a text.
+    inputs = [F.col(name).alias(f"c{i}") for i, name in enumerate([*keep, *texts])]
+    return docs.select(*inputs).mapInArrow(run, columns)
+
+
 def document_fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint all documents and measure them against edited texts and their neighbours."""
     return fingerprint_documents(read_table(spark, data_dir, "documents"))

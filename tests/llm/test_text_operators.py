@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strand.llm.boosting import fit_boosted_trees
-from strand.llm.chunk_fingerprints import chunk_weights, containment, fingerprint_documents, gear, gear_hashes
+from strand.llm.chunk_fingerprints import chunk_weights, compare_texts, containment, gear, gear_hashes
 from strand.llm.likelihood import WORD_START, SubwordLattice, score_documents
 from strand.llm.mixing import mix_sources
 from strand.llm.personal_data import find_personal_data, passes_mod97, personal_spans
@@ -189,23 +189,16 @@ def test_chunks_outlive_a_shift():
     assert containment(weights, chunk_weights("new start, " + text[:9_000] + "x" + text[9_000:])) > 0.95
 
 
-def test_fingerprints_meet_the_next_document(documents):
-    rows = fingerprint_documents(documents).collect()
-    docs = pairs(documents)
-    assert Counter(r.doc_id for r in rows) == Counter(doc_id for doc_id, _ in docs)
-    texts = defaultdict(list)
-    for doc_id, text in docs:
-        texts[doc_id].append(text or "")
-    order = sorted((i for i in texts if i is not None), reverse=True) + [None] * (None in texts)
-    following = dict(zip(order, order[1:] + order[:1]))
-    for r in rows:
-        assert 0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1
-        if len(texts[r.doc_id]) == len(texts[following[r.doc_id]]) == 1:
-            (own,), (after,) = texts[r.doc_id], texts[following[r.doc_id]]
-            cut = len(own) // 3
-            edited = own[: len(own) - cut] + after[:cut]
-            assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
-            assert r.near_next == containment(chunk_weights(own), chunk_weights(after))
+def test_fingerprints_of_odd_rows(documents):
+    texts = documents.withColumn("start", F.expr("substr(text, 1, 3000)"))
+    found = compare_texts(texts, ["start", "lang"], keep=["doc_id", "text"]).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(pairs(documents))
+    for r in found:
+        own, start = chunk_weights(r.text or ""), chunk_weights((r.text or "")[:3_000])
+        assert (r.n_chars, r.near_start) == (len(r.text or ""), containment(own, start))
+        written = dict(part.split(":") for part in r.fingerprint.split())
+        assert {int(key, 16): int(length, 16) for key, length in written.items()} == own
+        assert sum(int(part.split(":")[1], 16) for part in r.start_fingerprint.split()) == sum(start.values())
 
 
 def test_mixing_reaches_target_weights(spark):
