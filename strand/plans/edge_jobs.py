@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strand.operators.graph import community as cm
 from strand.operators.graph import louvain as lv
 from strand.operators.graph.cores import core_numbers
+from strand.operators.graph.forest import lightest_forest
 from strand.session import input_fingerprint, new_folder, read_table, work_root, write_once
 from strand.sources import Parsed
 from strand.sources.edges import edge_list_parse
@@ -325,3 +326,8 @@ def community_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct neighbours and core number of every vertex of the edge lines."""
     return core_numbers(parse_edges(spark, data_dir).good)
+
+
+def spanning_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lightest merged edges that keep every connected part of the edge lines together."""
+    return lightest_forest(graph_of(spark, data_dir).edges)
