@@ -14,6 +14,7 @@ from strand.operators.graph import community as cm
 from strand.operators.graph import louvain as lv
 from strand.operators.graph.cores import core_numbers
 from strand.operators.graph.forest import lightest_forest
+from strand.operators.graph.ways import lightest_ways
 from strand.session import input_fingerprint, new_folder, read_table, work_root, write_once
 from strand.sources import Parsed
 from strand.sources.edges import edge_list_parse
@@ -331,3 +332,9 @@ def core_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def spanning_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lightest merged edges that keep every connected part of the edge lines together."""
     return lightest_forest(graph_of(spark, data_dir).edges)
+
+
+def weighted_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's distance from the five that have the most edge weight; of equal ones the smallest."""
+    g = graph_of(spark, data_dir)
+    return lightest_ways(g.edges, g.vertices.orderBy(F.col("node_weight").desc(), "id").limit(5))
