@@ -9,6 +9,7 @@ run on more than one host.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark import StorageLevel
@@ -55,9 +56,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
+def partitioned_by(df: DataFrame, *keys: str, rows_per_partition: int = 4_000_000) -> DataFrame:
     """Checkpoint ``df`` hash-partitioned on ``keys``, so that joins on them leave it in place.
 
+    A large table gets more partitions than the session's shuffles, so that each
+    fits in memory.  None gets fewer, as Spark would then deal it out anew for every join.
+
     Adaptive execution may change a plan's partitioning while it runs, so a
     checkpoint made under it does not tell later plans how its rows are dealt.
     It is switched off while this one checkpoint is made.  Pass a table that is
@@ -65,10 +69,11 @@ def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
     """
     spark, name = df.sparkSession, "spark.sql.adaptive.enabled"
     ensure_checkpoint_dir(spark)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(df.count() / rows_per_partition))
     before = spark.conf.get(name)
     spark.conf.set(name, "false")
     try:
-        return df.repartition(*keys).checkpoint(eager=True)
+        return df.repartition(partitions, *keys).checkpoint(eager=True)
     finally:
         spark.conf.set(name, before)
 

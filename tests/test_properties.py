@@ -9,11 +9,13 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from strand.operators import text
 from strand.operators.graph import community as cm
 from strand.operators.graph import louvain as lv
 from strand.operators.graph import pagerank as pr
+from strand.session import partitioned_by
 from strand.sources.adjacency import adjacency_parse
 from strand.sources.csv import csv_scan
 from strand.sources.text import distinct_lines
@@ -152,6 +154,16 @@ def test_loop_tables_stay_in_place_without_broadcasts(spark, scratch_dir):
     assert re.search(in_place.format("src"), spread)
 
 
+def test_large_tables_get_more_partitions_and_stay_in_place(spark):
+    table = spark.range(100).withColumn("other", F.col("id") % 7)
+    dealt = partitioned_by(table, "other", rows_per_partition=10)
+    assert (dealt.rdd.getNumPartitions(), partitioned_by(table, "other").rdd.getNumPartitions()) == (10, 4)
+    sums = table.groupBy("other").agg(F.sum("id").alias("total"))
+    joined = dealt.hint("merge").join(sums, "other")
+    assert joined.count() == 100
+    assert re.search(r"SortMergeJoin \[other#.*\n.*Sort \[other#.*\n.*Filter .*\n.*Scan ExistingRDD", _plan(joined))
+
+
 def test_heavy_graphs_get_the_same_labels(spark, scratch_dir):
     """The total weight changes neither the labels nor the moves."""
     light = lv.louvain_level(_ring_graph(spark, 1), scratch_dir + "/light")
