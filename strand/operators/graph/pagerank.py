@@ -20,6 +20,7 @@ the last rounds on disk.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -176,7 +177,8 @@ def pagerank_until_converged(
     moved no rank by more than ``tolerance`` with an unchanged page set, so
     it may run up to ``save_every - 1`` rounds past the first such round,
     which only brings the ranks closer to their limit.  A stopped run
-    resumes from the last chunk on disk.
+    resumes from the last chunk on disk.  A run that ends at ``max_rounds``
+    returns the ranks it has and warns.
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
@@ -202,6 +204,8 @@ def pagerank_until_converged(
         ranks = _ranks_of(written)
         if stats["set_changed"] == 0 and (stats["delta"] or 0.0) <= tolerance:
             break
+    else:
+        warnings.warn(f"rank spreading ended after {n} rounds without seeing ranks settle", RuntimeWarning, stacklevel=2)
     return ranks
 
 
