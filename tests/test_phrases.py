@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from strand.operators.phrases import build_phrase_index, find_phrases
 from strand.plans import text_jobs
+from strand.session import work_root
 
 
 def expected(lines: list[tuple], phrases: set[tuple]) -> Counter:
@@ -43,3 +46,18 @@ def test_status_texts_in_text_lines(spark, sf_small):
             continue
         phrases |= {words} if (words := tuple(w for w in re.split(r"[ \t\n\x0B\f\r]+", text or "") if w)) else set()
     assert Counter(map(tuple, text_jobs.phrase_search_job(spark, sf_small).collect())) == expected(lines, phrases)
+
+
+def test_frequent_words_bring_up_few_places(spark, scratch_dir):
+    """What a search stores grows with the text and the phrases, not with one times the other."""
+    rng = random.Random(5)
+    # made-up lines and phrases of ten words, all frequent
+    made = [tuple(rng.choices("abcdefghij", k=20)) for _ in range(300)]
+    lines = [(i, "f", i + 1, " ".join(words)) for i, words in enumerate(made)]
+    phrases = {tuple(rng.choices("abcdefghij", k=8)) for _ in range(300)} | {words[3:11] for words in made[:20]}
+    index = build_phrase_index(spark.createDataFrame(lines, "line_id bigint, source_file string, line_no int, value string"), scratch_dir + "/index")
+    before = set(Path(work_root(spark), "strand").glob("*"))
+    found = find_phrases(spark, index, spark.createDataFrame([(list(p),) for p in phrases], "words array<string>"))
+    assert Counter(map(tuple, found.collect())) == expected(lines, phrases)
+    stored = set(Path(work_root(spark), "strand").glob("*")) - before
+    assert sum(spark.read.parquet(str(folder)).count() for folder in stored) < 6000 + 10 * len(phrases)
