@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from strand.operators.graph import cores as cores_module
 from strand.operators.graph.closeness import page_closeness
 from strand.operators.graph.cores import core_numbers
 from strand.operators.graph.strong import site_structure
 from strand.operators.names import similar_names
 from strand.plans import edge_jobs, link_jobs, people_jobs
+from strand.session import saved
 
 from .oracle import assert_same_rows
 
@@ -107,6 +109,21 @@ def test_core_numbers(spark, sf_small):
     assert {r.id: (r.neighbours, r.core) for r in edge_jobs.core_numbers_job(spark, sf_small).collect()} == cores(edges)
 
 
+def test_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    """Small as the tables of these made-up graphs are, the joins of a round don't broadcast them."""
+    plans = []
+
+    def noted(df, name):
+        if name == "cores":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(cores_module, "saved", noted)
+    core_numbers(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src bigint, dst bigint")).collect()
+    assert sum("Join" in plan for plan in plans) >= 2
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_similar_names(spark, sf_small, odd_dir):
     for folder in (sf_small, odd_dir):
         assert_same_rows(people_jobs.similar_names_job(spark, folder), folder, people_jobs.SIMILAR_NAMES_SQL)
