@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strand.session import new_folder, partitioned_by, saved
+from strand.session import dealt_out, new_folder, partitioned_by, saved
 
 
 def hops_from(links: DataFrame, start: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def hops_from(links: DataFrame, start: DataFrame) -> DataFrame:
         last = reached.where(F.col("hops") == hops).select(F.col("id").alias("src"), "label")
         if last.isEmpty():
             return reached
-        new = links.join(last, "src").select(F.col("dst").alias("id"), "label").distinct()
-        new, hops = new.join(reached, ["id", "label"], "left_anti"), hops + 1
+        new = links.join(dealt_out(last), "src").select(F.col("dst").alias("id"), "label").distinct()
+        new, hops = new.join(dealt_out(reached), ["id", "label"], "left_anti"), hops + 1
 
 
 def reversed_links(links: DataFrame) -> DataFrame:

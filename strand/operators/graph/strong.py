@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strand.operators.graph.distances import hops_from, reversed_links
-from strand.session import partitioned_by, saved
+from strand.session import dealt_out, partitioned_by, saved
 
 
 def _reached(links: DataFrame, start: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def smallest_reaching(links: DataFrame) -> DataFrame:
     state = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     state = saved(state.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")), "colours")
     while not (moved := state.where("changed").select(F.col("id").alias("src"), "colour")).isEmpty():
-        offered = links.join(moved, "src").groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer"))
+        offered = links.join(dealt_out(moved), "src").groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer"))
         better = F.coalesce(F.col("offer") < F.col("colour"), F.lit(False))
         state = saved(
-            state.join(offered, "id", "left").select(
+            state.join(dealt_out(offered), "id", "left").select(
                 "id", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("changed")
             ),
             "colours",
@@ -42,15 +42,15 @@ def smallest_reaching(links: DataFrame) -> DataFrame:
 
 def _linked_on_both_sides(links: DataFrame) -> DataFrame:
     """``links`` without those from pages that none leads to, or to pages without any; they are on no way back."""
-    ends = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-    return saved(ends.join(ends.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"), "trimmed-links")
+    ends = links.join(dealt_out(links.select(F.col("dst").alias("src")).distinct()), "src", "left_semi")
+    return saved(ends.join(dealt_out(ends.select(F.col("src").alias("dst")).distinct()), "dst", "left_semi"), "trimmed-links")
 
 
 def _within(links: DataFrame, parts: DataFrame) -> DataFrame:
     """``links`` whose two pages share their ``part`` in ``parts (id, part)``."""
     a = parts.select(F.col("id").alias("src"), F.col("part").alias("a"))
     b = parts.select(F.col("id").alias("dst"), F.col("part").alias("b"))
-    return links.join(a, "src").join(b, "dst").where("a = b").select("src", "dst")
+    return links.join(dealt_out(a), "src").join(dealt_out(b), "dst").where("a = b").select("src", "dst")
 
 
 def _coloured_groups(links: DataFrame) -> list[DataFrame]:
@@ -63,7 +63,7 @@ def _coloured_groups(links: DataFrame) -> list[DataFrame]:
         groups = saved(hops_from(reversed_links(links), roots).select("id", F.col("label").alias("group_id")), "groups")
         found.append(groups)
         for end in ("src", "dst"):
-            links = links.join(groups.select(F.col("id").alias(end)), end, "left_anti")
+            links = links.join(dealt_out(groups.select(F.col("id").alias(end))), end, "left_anti")
         links = links.select("src", "dst")
     return found
 
@@ -84,14 +84,14 @@ def site_structure(links: DataFrame, sources: DataFrame) -> DataFrame:
     hub = linked.orderBy((F.col("count") * F.col("back")).desc(), "src").limit(1).select(F.col("src").alias("id"))
     hub = saved(hub, "hub")
     after, before = _reached(links, hub), _reached(back, hub)
-    sides = pages.join(after.withColumn("after", F.lit(1)), "id", "left").join(before.withColumn("before", F.lit(2)), "id", "left")
+    sides = pages.join(dealt_out(after.withColumn("after", F.lit(1))), "id", "left").join(dealt_out(before.withColumn("before", F.lit(2))), "id", "left")
     sides = saved(sides.select("id", (F.coalesce("after", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("part")), "sides")
     core = sides.where("part = 3").select("id")
     smallest = core.agg(F.min("id").alias("group_id"))
     groups = core.crossJoin(F.broadcast(smallest))  # one row
     for group in _coloured_groups(_within(links, sides.where("part <> 3"))):
         groups = groups.unionByName(group)
-    grouped = pages.join(groups, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
+    grouped = pages.join(dealt_out(groups), "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
     grouped = saved(grouped, "grouped-pages")
 
     sizes = saved(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_pages")), "group-sizes")
@@ -103,5 +103,5 @@ def site_structure(links: DataFrame, sources: DataFrame) -> DataFrame:
         F.when(F.col("group_id") == F.lit(largest.group_id if largest else None), "core")
         .when(F.col("before"), "in").when(F.col("after"), "out").otherwise("other")
     )
-    placed = grouped.join(before.withColumn("before", F.lit(True)), "id", "left").join(after.withColumn("after", F.lit(True)), "id", "left")
-    return placed.join(sizes, "group_id").select("id", "group_id", "group_pages", part.alias("part"))
+    placed = grouped.join(dealt_out(before.withColumn("before", F.lit(True))), "id", "left").join(dealt_out(after.withColumn("after", F.lit(True))), "id", "left")
+    return placed.join(dealt_out(sizes), "group_id").select("id", "group_id", "group_pages", part.alias("part"))

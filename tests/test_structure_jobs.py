@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from strand.operators.graph import cores as cores_module
+from strand.operators.graph import strong
 from strand.operators.graph.closeness import page_closeness
 from strand.operators.graph.cores import core_numbers
 from strand.operators.graph.strong import site_structure
@@ -114,13 +115,16 @@ def test_rounds_send_no_table_through_the_driver(spark, monkeypatch):
     plans = []
 
     def noted(df, name):
-        if name == "cores":
+        if name in ("cores", "colours"):
             plans.append(df._jdf.queryExecution().executedPlan().toString())
         return saved(df, name)
 
-    monkeypatch.setattr(cores_module, "saved", noted)
+    for module in (cores_module, strong):
+        monkeypatch.setattr(module, "saved", noted)
     core_numbers(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src bigint, dst bigint")).collect()
-    assert sum("Join" in plan for plan in plans) >= 2
+    smallest = strong.smallest_reaching(saved(spark.createDataFrame([("b", "a"), ("a", "c")], "src string, dst string"), "links"))
+    assert {(r.id, r.colour) for r in smallest.collect()} == {("a", "a"), ("b", "b"), ("c", "a")}
+    assert sum("Join" in plan for plan in plans) >= 3
     assert not any("Broadcast" in plan for plan in plans)
 
 
