@@ -83,6 +83,13 @@ def test_encoders_give_the_ids_of_the_tokenizers_library(text):
         assert encode(read_definition(path)) == plain_ids(path, [text])[0]
 
 
+def test_letters_that_only_newer_unicode_versions_know(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    texts = ["A\U0003d000", ":\U0003d000", "é A", "A\U0003d000 é", "plain"]  # made up for the test
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder(read_definition(path)).encode(texts)]
+    assert found == plain_ids(path, texts)
+
+
 def test_two_million_spaces_are_encoded(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     text = "a" + " " * 2_000_000 + "b"
