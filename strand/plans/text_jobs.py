@@ -73,7 +73,8 @@ GROUP BY word
 
 def word_count_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's vocabulary with frequencies."""
-    return text.word_count_per_file(_lines(spark, data_dir, "source_file", "value"))
+    counts = text.word_count_per_file(_lines(spark, data_dir, "source_file", "value"))
+    return saved(counts, "file-word-counts", rows=_raw(spark, data_dir).count())
 
 
 WORD_COUNTS_PER_FILE_SQL = f"""
@@ -186,8 +187,7 @@ def approx_line_length_quantiles_job(spark: SparkSession, data_dir: str) -> Data
 
 def file_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best set each source file apart from all the others."""
-    counts = text.word_count_per_file(_lines(spark, data_dir, "source_file", "value"))
-    return text.file_keywords(saved(counts, "file-word-counts"), n=10)
+    return text.file_keywords(word_count_per_file_job(spark, data_dir), n=10)
 
 
 FILE_KEYWORDS_SQL = f"""

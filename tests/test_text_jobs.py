@@ -79,3 +79,17 @@ def test_blank_count_pushes_its_filter_and_prunes_columns(spark, sf_small):
     assert "EqualTo(value,)" in plan
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
     assert "SortAggregate" not in plan
+
+
+def test_word_counts_of_many_lines_use_more_partitions(spark, sf_small, monkeypatch):
+    """What one task counts must not grow with the table."""
+    monkeypatch.setattr("strand.session.saved.__defaults__", (0, 50))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        counts = tj.word_count_per_file_job(spark, sf_small)
+    finally:
+        spark.conf.set(name, before)
+    assert len(counts.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(counts, sf_small, tj.WORD_COUNTS_PER_FILE_SQL)
