@@ -31,6 +31,9 @@ def related_pages(links: DataFrame, top: int = 10) -> DataFrame:
       ``top`` only as one of that source's first ``top + 1`` by number of sources and id.
     * Pages that share two sources also share one that is not the broadest
       source of either, so links from a page's broadest source make no pairs.
+
+    Pairs are many, so they carry numbers in place of page names, and each is
+    counted once, smaller number first, for both of its pages.
     """
     cites = saved(links.select("src", F.col("dst").alias("id")).dropna().distinct(), "page-sources")
     digest = ["n", "digest", "second_digest"]
@@ -42,11 +45,13 @@ def related_pages(links: DataFrame, top: int = 10) -> DataFrame:
         ),
         "page-digests",
     )
-    sets = pages.groupBy(*digest).agg(F.min("id").alias("set"))
-    members = saved(pages.join(sets, digest).select("id", "set"), "page-sets")
+    # Sets of pages are numbered in the order of their smallest ids.
+    smallest = pages.groupBy(*digest).agg(F.min("id").alias("id")).orderBy("id")
+    sets = saved(smallest.withColumn("set", F.monotonically_increasing_id()), "numbered-sets")
+    members = saved(pages.join(sets.drop("id"), digest).select("id", "set"), "page-sets")
+    sources = saved(cites.select("src").distinct().withColumn("source", F.monotonically_increasing_id()), "numbered-sources")
 
-    # Every set of pages goes by its smallest id.
-    of_sets = cites.join(sets.select(F.col("set").alias("id"), "n"), "id").withColumnRenamed("id", "set")
+    of_sets = cites.join(sets.select("id", "set", "n"), "id").join(sources, "src").select("set", F.col("source").alias("src"), "n")
     breadth = of_sets.groupBy("src").agg(F.count("set").alias("breadth"))
     broadest = of_sets.join(breadth, "src").groupBy("set").agg(F.max_by("src", F.struct("breadth", "src")).alias("broad"))
     of_sets = saved(of_sets.join(broadest, "set"), "set-sources")
@@ -54,11 +59,16 @@ def related_pages(links: DataFrame, top: int = 10) -> DataFrame:
     def other(df: DataFrame) -> DataFrame:
         return df.select("src", *[F.col(name).alias(f"other_{name}") for name in ("set", "n", "broad")])
 
+    ends = ["set", "n", "broad"]
+    pair = [*ends, *[f"other_{name}" for name in ends]]
+    in_order = F.col("set") < F.col("other_set")
+    turned = [F.when(in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in zip(pair, pair[3:] + pair[:3])]
+
     narrow = of_sets.where("src <> broad")
-    one_shared = of_sets.join(other(_first(of_sets, "src", [F.col("n"), F.col("set")], top + 1)), "src")
-    pairs = one_shared.withColumn("shared", F.lit(0)).union(narrow.join(other(narrow), "src").withColumn("shared", F.lit(1)))
-    pair = ["set", "n", "broad", "other_set", "other_n", "other_broad"]
-    counted = pairs.where("set <> other_set").groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    one_shared = of_sets.join(other(_first(of_sets, "src", [F.col("n"), F.col("set")], top + 1)), "src").where("set <> other_set")
+    several = narrow.join(other(narrow), "src").where(in_order)
+    pairs = one_shared.select(*turned, F.lit(0).alias("shared")).union(several.select(*pair, F.lit(1).alias("shared")))
+    counted = pairs.groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
     # The broadest sources were left out above: see whether the other side has them as well.
     has_other_broad = of_sets.select("set", F.col("src").alias("other_broad"), F.lit(1).alias("theirs"))
@@ -67,7 +77,9 @@ def related_pages(links: DataFrame, top: int = 10) -> DataFrame:
     theirs = F.when(F.col("broad") != F.col("other_broad"), F.col("theirs"))
     common = F.col("shared") + F.coalesce("ours", F.lit(0)) + F.coalesce(theirs, F.lit(0))
     score = F.col("common") / F.sqrt(F.col("n").cast("double") * F.col("other_n"))
-    scored = counted.withColumn("common", common).select("set", "other_set", "common", score.alias("score"))
+    scored = counted.withColumn("common", common).withColumn("score", score)
+    found = [F.struct(F.col(a).alias("set"), F.col(b).alias("other_set"), "common", "score") for a, b in (("set", "other_set"), ("other_set", "set"))]
+    scored = scored.select(F.inline(F.array(*found)))
     itself = sets.select("set", F.col("set").alias("other_set"), F.col("n").alias("common"), F.lit(1.0).alias("score"))
 
     best = _first(scored.union(itself), "set", [F.desc("score"), F.col("other_set")], top + 1).drop("place")

@@ -42,6 +42,19 @@ def test_broad_sources_and_equal_pages(spark, top):
     assert sorted(map(tuple, found.collect())) == plain_related(links, top)
 
 
+def test_pairs_carry_numbers_and_no_names(spark):
+    """Pairs outnumber the links by far; with a name at each end they were most of what is shuffled."""
+    links = [(f"s{i % 7}", f"p{i % 11}") for i in range(60)]
+    plan = related_pages(spark.createDataFrame(links, "src string, dst string"))._jdf.queryExecution().optimizedPlan()
+    nodes, pairs = [plan], []
+    while nodes:
+        node = nodes.pop()
+        types = {node.output().apply(i).name(): node.output().apply(i).dataType().simpleString() for i in range(node.output().size())}
+        pairs += [types] if {"set", "other_set", "shared"} <= types.keys() else []
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert pairs and all("string" not in types.values() for types in pairs)
+
+
 def test_no_links(spark):
     assert related_pages(spark.createDataFrame([], "src string, dst string")).count() == 0
 
