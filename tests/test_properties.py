@@ -154,6 +154,21 @@ def test_loop_tables_stay_in_place_without_broadcasts(spark, scratch_dir):
     assert re.search(in_place.format("src"), spread)
 
 
+def test_messages_of_a_half_pass_travel_once(spark):
+    """Without hubs, one exchange brings a vertex all it needs to choose its community."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        g = _ring_graph(spark, 1)
+        edges = lv.message_edges(g.edges, g.vertices)
+        step = _plan(lv.move(lv.candidate_scores(edges, cm.singleton_partition(g.vertices), 158), True))
+    finally:
+        spark.conf.set(name, before)
+    after_join = step[:step.index("SortMergeJoin")]
+    assert re.findall(r"Exchange hashpartitioning\((.*?)#\d+L?, \d+\)", after_join) == ["id"]
+
+
 def test_large_tables_get_more_partitions_and_stay_in_place(spark):
     table = spark.range(100).withColumn("other", F.col("id") % 7)
     dealt = partitioned_by(table, "other", rows_per_partition=10)
