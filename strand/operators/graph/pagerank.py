@@ -8,11 +8,12 @@ drop out and stop sending, and targets without links of their own are
 ranked but send nothing.
 
 Repeated links are folded once into ``(src, dst, share)`` with
-``share = m / L(src)``; that table is checkpointed hash-partitioned on
-``src`` (a source with very many targets is spread over several buckets,
-see :mod:`strand.operators.graph.skew`) and reused by every round.  A round is one join of the ranks with
-it and one two-phase sum per target, so a hub target is summed inside each
-task before the shuffle.  Every few rounds the ranks are written as Parquet under the
+``share = m / L(src)``, and the targets of a source are kept together in lists,
+so that a round sorts and joins sources, not links.  That table is checkpointed
+hash-partitioned on ``src`` (a source with very many targets is spread over
+several buckets, see :mod:`strand.operators.graph.skew`) and reused by every
+round.  A round is one join of the ranks with it and one two-phase sum per
+target, so a hub target is summed inside each task before the shuffle.  Every few rounds the ranks are written as Parquet under the
 run folder: the plan never holds more than that many rounds of lineage, a
 lost executor costs at most those rounds, and a stopped run resumes from
 the last rounds on disk.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.operators.graph.skew import SALT, hot_keys, replicate_rows, salt_rows
-from strand.session import complete_folders, cut_lineage, partitioned_by, write_once
+from strand.session import complete_folders, cut_lineage, partitioned_by, saved, write_once
 
 
 def link_shares(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -46,33 +47,43 @@ def link_shares(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
 class ShareTable:
     """Link shares laid out for one join per round.
 
-    ``shares`` (``src``, ``dst``, ``share``, ``_salt``) is checkpointed and
-    hash-partitioned on ``(src, _salt)``; a source with more than
-    ``rows_per_task`` distinct targets is spread over several buckets,
-    listed in ``hot``.
+    ``shares`` (``src``, ``targets``) is checkpointed, cached and hash-partitioned
+    on ``src``; ``targets`` lists ``dst`` and ``share``, in several rows for sources
+    with over 1,000 links.  Where a source has more than ``rows_per_task`` distinct
+    targets, the table has a row for each link instead (``src``, ``dst``, ``share``,
+    ``_salt``), partitioned on ``(src, _salt)``; such sources are spread over several
+    buckets, listed in ``hot``.
     """
 
     shares: DataFrame
     hot: DataFrame | None
 
+    def unpersist(self) -> None:
+        self.shares.unpersist()
+        if self.hot is not None:
+            self.hot.unpersist()
+
 
 def share_table(links: DataFrame, rows_per_task: int = 1_000_000) -> ShareTable:
-    shares = cut_lineage(link_shares(links).select("src", "dst", "share"))
+    lists = F.ceil(F.col("m") / F.col("share") / 1000)
+    shares = cut_lineage(link_shares(links).select("src", "dst", "share", F.pmod(F.xxhash64("dst"), lists).alias("list")))
     hot = hot_keys(shares, "src", rows_per_task).persist()
     if hot.isEmpty():
         hot.unpersist()
-        return ShareTable(shares=partitioned_by(shares, "src"), hot=None)
-    return ShareTable(shares=partitioned_by(salt_rows(shares, "src", "dst", hot), "src", SALT), hot=hot)
+        targets = shares.groupBy("src", "list").agg(F.collect_list(F.struct("dst", "share")).alias("targets"))
+        return ShareTable(shares=partitioned_by(cut_lineage(targets.drop("list")), "src").persist(), hot=None)
+    return ShareTable(shares=partitioned_by(salt_rows(shares.drop("list"), "src", "dst", hot), "src", SALT).persist(), hot=hot)
 
 
 def rank_contributions(shares: DataFrame | ShareTable, ranks: DataFrame) -> DataFrame:
     """``src``, ``dst``, ``contribution``: what each ranked source sends to each target."""
-    table = shares if isinstance(shares, ShareTable) else ShareTable(shares=shares, hot=None)
     senders = ranks.withColumnRenamed("id", "src")
-    if table.hot is None:
-        joined = table.shares.join(senders, "src")
+    if not isinstance(shares, ShareTable):
+        joined = shares.join(senders, "src")
+    elif shares.hot is None:
+        joined = shares.shares.join(senders, "src").select("src", "rank", F.inline("targets"))
     else:
-        joined = table.shares.join(replicate_rows(senders, "src", table.hot), ["src", SALT])
+        joined = shares.shares.join(replicate_rows(senders, "src", shares.hot), ["src", SALT])
     return joined.select("src", "dst", (F.col("rank") * F.col("share")).alias("contribution"))
 
 
@@ -106,8 +117,18 @@ class RankRun:
         return df.sparkSession.read.parquet(path)
 
 
-def _ranks_of(saved: DataFrame) -> DataFrame:
-    return saved.where(F.col("rank").isNotNull()).select("id", "rank")
+    def numbered_pages(self, links: DataFrame, sources: DataFrame) -> DataFrame:
+        """``id``, ``number``: a number for every page, the same whenever the run resumes."""
+        spark = links.sparkSession
+        found = complete_folders(spark, self.folder, "pages=")
+        if not found:
+            pages = sources.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+            found = {0: write_once(pages.withColumn("number", F.monotonically_increasing_id()), f"{self.folder}/pages=0")}
+        return spark.read.parquet(found[0])
+
+
+def _ranks_of(written: DataFrame) -> DataFrame:
+    return written.where(F.col("rank").isNotNull()).select("id", "rank")
 
 
 def _start(
@@ -154,6 +175,7 @@ def pagerank(
             ranks = spread_once(shares, ranks, damping)
         n += step
         ranks = _ranks_of(run.save(ranks, n))
+    shares.unpersist()
     return ranks
 
 
@@ -169,19 +191,24 @@ def pagerank_until_converged(
 ) -> DataFrame:
     """``id``, ``rank`` once no rank moves by more than ``tolerance``.
 
-    Rounds run in chunks of ``save_every``.  The last round of a chunk is
-    written together with its change from the round before (a full outer
-    join of two tables hash-partitioned on ``id``); one aggregate over the
+    Rounds run in chunks of ``save_every``.  All but the last round of a chunk are
+    written first, so that they run once.  The last one is then written together
+    with its change from the round before (a full outer join); one aggregate over the
     written rows then gives the largest change and the number of pages that
     entered or left.  The run stops at the first chunk whose last round
     moved no rank by more than ``tolerance`` with an unchanged page set, so
     it may run up to ``save_every - 1`` rounds past the first such round,
     which only brings the ranks closer to their limit.  A stopped run
     resumes from the last chunk on disk.  A run that ends at ``max_rounds``
-    returns the ranks it has and warns.
+    returns the ranks it has and warns.  Rounds know pages by numbers, which are
+    quicker to sort and send than names.
     """
     spark = links.sparkSession
     run = RankRun(run_folder)
+    pages = run.numbered_pages(links, sources)
+    src, dst = (pages.select(F.col("id").alias(end), F.col("number").alias(f"{end}_number")) for end in ("src", "dst"))
+    links = links.join(src, "src").join(dst, "dst").select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst"))
+    sources = sources.join(src, "src").select(F.col("src_number").alias("src"))
     shares = share_table(links, rows_per_task)
     n, ranks = _start(spark, run, sources, max_rounds)
     while n < max_rounds:
@@ -189,6 +216,7 @@ def pagerank_until_converged(
         before = ranks
         for _ in range(step - 1):
             before = spread_once(shares, before, damping)
+        before = saved(before, "ranks-before")
         last = spread_once(shares, before, damping)
         n += step
         both = last.alias("n").join(before.alias("o"), "id", "full_outer")
@@ -206,7 +234,8 @@ def pagerank_until_converged(
             break
     else:
         warnings.warn(f"rank spreading ended after {n} rounds without seeing ranks settle", RuntimeWarning, stacklevel=2)
-    return ranks
+    shares.unpersist()
+    return ranks.withColumnRenamed("id", "number").join(pages, "number").select("id", "rank")
 
 
 def top_ranked(ranks: DataFrame, n: int = 20) -> DataFrame:

@@ -169,6 +169,20 @@ def test_messages_of_a_half_pass_travel_once(spark):
     assert re.findall(r"Exchange hashpartitioning\((.*?)#\d+L?, \d+\)", after_join) == ["id"]
 
 
+def test_every_round_until_ranks_settle_runs_once(spark, scratch_dir, monkeypatch):
+    """The ranks before a chunk's last round are stored, not worked out again for the comparison."""
+    plans, save = [], pr.RankRun.save
+
+    def noted(run, df, n):
+        plans.append(_plan(df))
+        return save(run, df, n)
+
+    monkeypatch.setattr(pr.RankRun, "save", noted)
+    g = adjacency_parse(spark.createDataFrame([(1, "a:b"), (2, "b:a")], "line_id bigint, value string"))
+    assert dict(pr.pagerank_until_converged(g.links, g.sources, scratch_dir + "/run").collect()) == {"a": 1.0, "b": 1.0}
+    assert len(plans) == 2 and len(re.findall(r"Join \[", plans[1])) == 2
+
+
 def test_large_tables_get_more_partitions_and_stay_in_place(spark):
     table = spark.range(100).withColumn("other", F.col("id") % 7)
     dealt = partitioned_by(table, "other", rows_per_partition=10)
