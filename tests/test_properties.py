@@ -169,6 +169,19 @@ def test_messages_of_a_half_pass_travel_once(spark):
     assert re.findall(r"Exchange hashpartitioning\((.*?)#\d+L?, \d+\)", after_join) == ["id"]
 
 
+def test_only_changed_neighbours_send_messages(spark, scratch_dir):
+    """What a vertex heard before stays with it, and a few messages bring it up to date."""
+    g = _ring_graph(spark, 1)
+    edges = lv.message_edges(g.edges, g.vertices)
+    alone = lv.heard_labels(edges, lv.singleton_partition(g.vertices))
+    lv.move(lv.scored(alone, 158), True).write.parquet(scratch_dir + "/down")
+    state = spark.read.parquet(scratch_dir + "/down").select(*lv.MOVED_STATE)
+    updated, anew = lv.heard_labels(edges, state, alone), lv.heard_labels(edges, state)
+    assert sorted(updated.collect()) == sorted(anew.select(*updated.columns).collect()) != sorted(alone.collect())
+    assert re.search(r"SortMergeJoin \[id#.*, nbr#.*LeftOuter\n[ :+*-]*InMemoryTableScan", _plan(updated))
+    assert "Exchange" not in _plan(lv.move(lv.scored(updated, 158), False)).split("InMemoryTableScan")[0]
+
+
 def test_every_round_until_ranks_settle_runs_once(spark, scratch_dir, monkeypatch):
     """The ranks before a chunk's last round are stored, not worked out again for the comparison."""
     plans, save = [], pr.RankRun.save
